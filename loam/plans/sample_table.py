@@ -263,7 +263,7 @@ def _stacked_sql(spec: dict[str, tuple[str, list[str]]], keys: list[str]) -> str
     )
 
 
-_PER_SAMPLE_SQL = _stacked_sql({
+PER_SAMPLE_SQL = _stacked_sql({
     "moisture": (COMPLETE_MOISTURE_SQL, PER_SAMPLE["moisture"]),
     "carbonate": (CARBONATE_PERCENT_SQL, PER_SAMPLE["carbonate"]),
     "carbon": (ORGANIC_CARBON_SQL, PER_SAMPLE["carbon"]),
@@ -271,7 +271,7 @@ _PER_SAMPLE_SQL = _stacked_sql({
     "fractions": (SIZE_FRACTION_MASSES_SQL, PER_SAMPLE["fractions"]),
 }, ["unique_ID"])
 
-_PER_PAIR_SQL = _stacked_sql({
+PER_PAIR_SQL = _stacked_sql({
     "exchange": (CEC_BY_EXTRACT_SQL, PER_PAIR["exchange"]),
     "biomass": (MICROBIAL_BIOMASS_SQL, PER_PAIR["biomass"]),
 }, ["pedon_ID", "horizon"])
@@ -296,8 +296,8 @@ SELECT {', '.join(FINAL_COLUMNS)} FROM (
            p.mean_DOC_wet * (s.mean_GWC + 1) AS DOC, p.mean_DN_wet * (s.mean_GWC + 1) AS DN,
            p.mean_MBC_mg_g_wet * (s.mean_GWC + 1) AS MBC, p.mean_MBN_mg_g_wet * (s.mean_GWC + 1) AS MBN
     FROM ({clean_sheet_sql("soil_samples")}) r
-    LEFT JOIN ({_PER_SAMPLE_SQL}) s ON s.unique_ID = r.unique_ID
-    LEFT JOIN ({_PER_PAIR_SQL}) p ON p.pedon_ID = r.pedon_ID AND p.horizon = r.horizon
+    LEFT JOIN ({PER_SAMPLE_SQL}) s ON s.unique_ID = r.unique_ID
+    LEFT JOIN ({PER_PAIR_SQL}) p ON p.pedon_ID = r.pedon_ID AND p.horizon = r.horizon
     {where}
   )
 )"""
@@ -333,7 +333,7 @@ FROM (
          f.mean_DOC_wet * (c.mean_GWC + 1) AS DOC, f.mean_DN_wet * (c.mean_GWC + 1) AS DN
   FROM ({clean_sheet_sql("soil_samples")}) r
   JOIN ({CORE_MOISTURE_SQL}) c ON c.unique_ID = r.unique_ID
-  LEFT JOIN ({_PER_SAMPLE_SQL}) s ON s.unique_ID = r.unique_ID
+  LEFT JOIN ({PER_SAMPLE_SQL}) s ON s.unique_ID = r.unique_ID
   LEFT JOIN ({FUMIGATED_EXTRACT_SQL}) f
     ON f.unique_ID = r.unique_ID AND f.pedon_ID = r.pedon_ID AND f.horizon = r.horizon
   WHERE r.horizon IN ('a', 'c')

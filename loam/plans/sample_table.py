@@ -32,6 +32,7 @@ from loam.assays.fractions import SIZE_FRACTION_MASSES_SQL, size_fraction_masses
 from loam.assays.moisture import COMPLETE_MOISTURE_SQL, CORE_MOISTURE_SQL, complete_moisture, core_moisture, loose_soil_moisture
 from loam.functions.clean import safe_div
 from loam.operators.frames import exclude_sample, keep_identified
+from loam.sources.csv_export import export_csv
 from loam.sources.sheets import SAMPLE_SHEETS, clean_sheet_sql, read_sheets
 from loam.sources.storage import output_path, store
 
@@ -231,8 +232,6 @@ def sample_table_job(spark: SparkSession, base: str, out: str | None = None) ->
 
 def omics_table_job(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Sequenced samples of the sample table; writes Parquet and a header CSV with ``NA`` for NULL."""
-    from loam.sources.csv_export import export_csv
-
     omics = store(omics_table(sample_table_from(spark, base)), output_path(spark, "omics_table", out))
     export_csv(omics, output_path(spark, "omics_table_csv", out))
     return omics
@@ -338,3 +337,10 @@ FROM (
     ON f.unique_ID = r.unique_ID AND f.pedon_ID = r.pedon_ID AND f.horizon = r.horizon
   WHERE r.horizon IN ('a', 'c')
 )"""
+
+
+def omics_csv_export_job(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Write the omics table as header CSV (NULL as ``NA``) to ``<out>/omics_csv``; return its rows."""
+    omics = store(omics_table(sample_table_from(spark, base)), output_path(spark, "omics_table", out))
+    export_csv(omics, output_path(spark, "omics_csv", out))
+    return omics

@@ -11,6 +11,7 @@ from __future__ import annotations
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -47,12 +48,28 @@ def output_path(spark: SparkSession, name: str, root: str | None = None) -> str:
     return f"{output_root(spark, root)}/{name}"
 
 
+# Writers per output partition value: rows of one partition value are spread over this many
+# tasks (by a hash of the row), which bounds the files per value without sending a large
+# partition value to a single task.
+WRITERS_PER_PARTITION = 4
+
+
+def cluster_for_write(df: DataFrame, partition_by: list[str], writers: int = WRITERS_PER_PARTITION) -> DataFrame:
+    """Gather each output partition value's rows into at most ``writers`` tasks before a partitioned write.
+
+    Without this every task writes one file per value it holds, so file count
+    and commit time grow with tasks times values.
+    """
+    spread = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(writers))
+    return df.repartition(*[F.col(c) for c in partition_by], spread)
+
+
 def write_stage(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Store a derived table as Parquet, replacing any previous version whole."""
-    w = df.write.mode("overwrite")
     if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.parquet(path)
+        cluster_for_write(df, partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    else:
+        df.write.mode("overwrite").parquet(path)
 
 
 def read_stage(spark: SparkSession, path: str) -> DataFrame:

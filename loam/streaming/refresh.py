@@ -26,16 +26,20 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql.types import StructType
 from pyspark.sql.streaming import StreamingQuery
 
+from loam.sources.storage import cluster_for_write
+
 PART = "part"
+# Tasks writing each partition value of the landed rows and of the result.
+STREAM_WRITERS = 2
 
 
 def start_refresh(
     spark: SparkSession,
     source_dir: str,
-    schema: T.StructType,
+    schema: StructType,
     part_of: Callable[[], Column],
     compute: Callable[[DataFrame], DataFrame],
     out_dir: str,
@@ -50,16 +54,16 @@ def start_refresh(
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
         rows = batch.withColumn(PART, part_of()).withColumn("batch_id", F.lit(batch_id))
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(PART, "batch_id").parquet(landed))
+        (cluster_for_write(rows, [PART], STREAM_WRITERS).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy(PART, "batch_id").parquet(landed))
         # The touched partition values are keys (a bounded list), not data rows.
         parts = [r[0] for r in rows.select(PART).distinct().collect()]
         if not parts:
             return
         affected = s.read.parquet(landed).filter(F.col(PART).isin(parts)).drop(PART, "batch_id")
         out = compute(affected).withColumn(PART, part_of())
-        (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(PART).parquet(result))
+        (cluster_for_write(out, [PART], STREAM_WRITERS).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy(PART).parquet(result))
 
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:

@@ -104,3 +104,8 @@ def assert_same_as_sql(df, sql: str, base: str, rel: float = 1e-9):
     got = [tuple(r) for r in df.collect()]
     msg = rows_match(got, want, rel)
     assert msg is None, msg
+
+
+@pytest.fixture(scope="session")
+def odd():
+    return data_dir("odd")

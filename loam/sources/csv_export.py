@@ -68,6 +68,8 @@ def read_lab_csv(
     """
     raw = (
         spark.read.option("header", True)
+        .option("ignoreLeadingWhiteSpace", True)
+        .option("ignoreTrailingWhiteSpace", True)
         .option("quote", '"')
         .option("escape", '"')
         .option("multiLine", True)

@@ -13,7 +13,14 @@ from pyspark.sql import functions as F
 from loam.assays.biomass import FUMIGATED_EXTRACT_SQL, fumigated_extract
 from loam.assays.carbon import CARBONATE_PERCENT_SQL, ORGANIC_CARBON_SQL, carbonate_percent, organic_carbon_from
 from loam.assays.exchange import normalise_extract
-from loam.assays.moisture import COMPLETE_MOISTURE_SQL, complete_moisture_from
+from loam.assays.moisture import (
+    COMPLETE_MOISTURE_SQL,
+    CORE_MOISTURE_SQL,
+    LOOSE_SOIL_MOISTURE_SQL,
+    complete_moisture_from,
+    core_moisture,
+    loose_soil_moisture,
+)
 from loam.functions.clean import safe_div
 from loam.operators.frames import exclude_ids, keep_horizons, relabel
 from loam.operators.stats import approx_quantiles, box_outliers, box_stats, fit_band, linear_fit, scatter_data
@@ -86,6 +93,42 @@ def missing_measurements(table: DataFrame) -> DataFrame:
     return listed.select("unique_ID", "assay", "pedon_ID", "horizon")
 
 
+def moisture_fill_sources(core: DataFrame, loose: DataFrame, samples: DataFrame) -> DataFrame:
+    """Per horizon: samples whose GWC and HWC come from cores, from the loose-soil fallback, or nowhere.
+
+    Follows the sample table: only samples with core rows get moisture, and the
+    fallback is the loose-soil mean of the sample's pedon and horizon.
+    """
+    reg = samples.select("unique_ID", "pedon_ID", "horizon")
+    fb = loose.select("pedon_ID", "horizon", F.col("mean_GWC").alias("loose_GWC"), F.col("mean_HWC").alias("loose_HWC"))
+    j = reg.join(core.select("unique_ID", "n_rows", "mean_GWC", "mean_HWC"), "unique_ID", "left").join(
+        fb, ["pedon_ID", "horizon"], "left"
+    )
+    has_core = F.col("n_rows").isNotNull()
+
+    def source(c: str):
+        return (F.when(has_core & F.col(f"mean_{c}").isNotNull(), F.lit("core"))
+                .when(has_core & F.col(f"loose_{c}").isNotNull(), F.lit("loose")).otherwise(F.lit("none")))
+
+    j = j.select("horizon", source("GWC").alias("gwc"), source("HWC").alias("hwc"))
+    counts = [F.sum((F.col(m) == F.lit(v)).cast("long")).alias(f"n_{m}_{v}") for m in ("gwc", "hwc")
+              for v in ("core", "loose", "none")]
+    return j.groupBy("horizon").agg(F.count(F.lit(1)).alias("n_samples"), *counts)
+
+
+def site_assay_completeness(table: DataFrame) -> DataFrame:
+    """Per pedon: registered samples and samples with every assay value present."""
+    missing = reduce(
+        lambda a, b: a | b,
+        [reduce(lambda x, y: x & y, [F.col(c).isNull() for c in cols]) for _, cols in MISSING_ASSAYS],
+    )
+    agg = table.filter(F.col("pedon_ID").isNotNull()).groupBy("pedon_ID").agg(
+        F.count(F.lit(1)).alias("n_samples"),
+        F.sum((~missing).cast("long")).alias("n_complete"),
+    )
+    return agg.withColumn("complete_share", F.col("n_complete") / F.col("n_samples"))
+
+
 # ---------------------------------------------------------------- jobs
 
 
@@ -153,6 +196,18 @@ def missing_measurements_job(spark: SparkSession, base: str) -> DataFrame:
     return missing_measurements(sample_table_from(spark, base))
 
 
+def moisture_fill_sources_job(spark: SparkSession, base: str) -> DataFrame:
+    return moisture_fill_sources(
+        core_moisture(read_sheet(spark, base, "moisture_cores")),
+        loose_soil_moisture(read_sheet(spark, base, "loose_moisture")),
+        read_sheet(spark, base, "soil_samples"),
+    )
+
+
+def site_assay_completeness_job(spark: SparkSession, base: str) -> DataFrame:
+    return site_assay_completeness(sample_table_from(spark, base))
+
+
 # ---------------------------------------------------------------- SQL statements of the results
 
 
@@ -245,3 +300,34 @@ FROM ({clean_sheet_sql("soil_samples")}) r LEFT JOIN ({PER_SAMPLE_SQL}) s ON s.u
 WHERE (r.location <> 'Stagebarn' OR r.horizon <> 'c') AND r.horizon IN ('a', 'c')
   AND r.unique_ID NOT IN ({", ".join(str(i) for i in SHARE_EXCLUDED_IDS)})
 """
+
+MOISTURE_FILL_SOURCES_SQL = f"""
+WITH j AS (
+  SELECT r.horizon, c.n_rows IS NOT NULL AS has_core, c.mean_GWC, c.mean_HWC, l.mean_GWC AS loose_GWC,
+         l.mean_HWC AS loose_HWC
+  FROM ({clean_sheet_sql("soil_samples")}) r
+  LEFT JOIN ({CORE_MOISTURE_SQL}) c ON c.unique_ID = r.unique_ID
+  LEFT JOIN ({LOOSE_SOIL_MOISTURE_SQL}) l ON l.pedon_ID = r.pedon_ID AND l.horizon = r.horizon
+), s AS (
+  SELECT horizon,
+         CASE WHEN has_core AND mean_GWC IS NOT NULL THEN 'core' WHEN has_core AND loose_GWC IS NOT NULL THEN 'loose'
+              ELSE 'none' END AS gwc,
+         CASE WHEN has_core AND mean_HWC IS NOT NULL THEN 'core' WHEN has_core AND loose_HWC IS NOT NULL THEN 'loose'
+              ELSE 'none' END AS hwc
+  FROM j
+)
+SELECT horizon, count(*) AS n_samples,
+       count(*) FILTER (WHERE gwc = 'core') AS n_gwc_core, count(*) FILTER (WHERE gwc = 'loose') AS n_gwc_loose,
+       count(*) FILTER (WHERE gwc = 'none') AS n_gwc_none, count(*) FILTER (WHERE hwc = 'core') AS n_hwc_core,
+       count(*) FILTER (WHERE hwc = 'loose') AS n_hwc_loose, count(*) FILTER (WHERE hwc = 'none') AS n_hwc_none
+FROM s GROUP BY horizon
+"""
+
+SITE_ASSAY_COMPLETENESS_SQL = f"""
+SELECT pedon_ID, count(*) AS n_samples, count(*) FILTER (WHERE NOT ({" OR ".join(
+    "(" + " AND ".join(f"{c} IS NULL" for c in cols) + ")" for _, cols in MISSING_ASSAYS)})) AS n_complete,
+       (count(*) FILTER (WHERE NOT ({" OR ".join(
+    "(" + " AND ".join(f"{c} IS NULL" for c in cols) + ")" for _, cols in MISSING_ASSAYS)})))::DOUBLE / count(*)
+         AS complete_share
+FROM ({SAMPLE_TABLE_SQL}) WHERE pedon_ID IS NOT NULL GROUP BY pedon_ID
+"""

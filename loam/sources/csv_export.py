@@ -97,3 +97,37 @@ def read_lab_csv(
         else:
             out.append(F.col(f"`{f.name}`").try_cast(f.dataType).alias(f.name))
     return cleaned.select(*out)
+
+
+# Texture report columns: the lab's header text and the column each loads into.
+TEXTURE_COLUMNS = [
+    ("Lab ID", "lab_id", T.LongType()),
+    ("Sample", "sample", T.LongType()),
+    ("Date Received", "date_received", T.StringType()),
+    ("TestCode", "test_code", T.StringType()),
+    ("Texture", "texture_class", T.StringType()),
+    ("Sand", "sand", T.DoubleType()),
+    ("Silt", "silt", T.DoubleType()),
+    ("Clay", "clay", T.DoubleType()),
+]
+# Date spellings seen on texture reports.
+DATE_FORMATS = ("M/d/yyyy", "yyyy-MM-dd", "M/d/yy")
+
+
+def read_texture_report(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """Particle-size texture reports: a header, a units row, data rows and a blank last row.
+
+    Rows without a sample number (the units row, blank rows) are dropped;
+    ``silt_clay = silt + clay`` is added (percent).
+    """
+    text = read_lab_csv(spark, paths)
+    cols = []
+    for src, dst, typ in TEXTURE_COLUMNS:
+        c = F.col(f"`{src}`") if src in text.columns else F.lit(None).cast("string")
+        if isinstance(typ, T.StringType):
+            cols.append(c.alias(dst))
+        else:
+            cols.append(F.regexp_replace(c, ",", "").try_cast(typ).alias(dst))
+    rows = text.select(*cols).filter(F.col("sample").isNotNull())
+    received = F.coalesce(*[F.try_to_date(F.col("date_received"), f) for f in DATE_FORMATS])
+    return rows.withColumn("date_received", received).withColumn("silt_clay", F.col("silt") + F.col("clay"))

@@ -11,7 +11,7 @@ import zipfile
 from pyspark.sql import types as T
 
 from loam.sources.analyzer_export import injection_rows, parse_export, read_export_cells, summary_rows
-from loam.sources.csv_export import export_csv, read_csv_export, read_lab_csv
+from loam.sources.csv_export import export_csv, read_csv_export, read_lab_csv, read_texture_report
 from loam.sources.workbooks import read_workbook_cells, sheet_table, workbook_cells
 
 SCHEMA = T.StructType([
@@ -122,3 +122,18 @@ def test_sheet_table_binds_headers_and_types(spark):
     got = sorted(tuple(r) for r in sheet_table(read_workbook_cells(spark, folder, "jars", "A1:B3"), schema)
                  .select("jar_ID", "horizon").collect())
     assert got == [(3, "a "), (4, None)]
+
+
+def test_texture_report_drops_units_and_blank_rows(spark):
+    folder = tempfile.mkdtemp()
+    # Made-up texture report in the lab's layout.
+    with open(os.path.join(folder, "texture.csv"), "w") as fh:
+        fh.write("Lab ID,Sample,Date Received,TestCode,Texture,Sand,Silt,Clay\n"
+                 ",,,,,%,%,%\n"
+                 "101,7,1/15/2020,PSA,Sandy loam,61.25,28.75,10\n"
+                 "102,8,2020-02-03,PSA,Loam,NA,40,20\n"
+                 ",,,,,,,\n")
+    got = sorted(read_texture_report(spark, folder).collect(), key=lambda r: r.sample)
+    assert [r.sample for r in got] == [7, 8]
+    assert got[0].silt_clay == 38.75 and got[1].sand is None and got[1].silt_clay == 60.0
+    assert got[0].date_received == dt.date(2020, 1, 15) and got[1].date_received == dt.date(2020, 2, 3)

@@ -56,6 +56,25 @@ def drop_missing(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     return df.dropna(how="any", subset=list(cols) if cols else None)
 
 
+def constrain_levels(df: DataFrame, col: str, levels: Sequence[str]) -> DataFrame:
+    """Categorical load: a value (trimmed) outside ``levels`` becomes NULL; the row stays."""
+    t = F.trim(F.col(col))
+    return df.withColumn(col, F.when(t.isin(list(levels)), t))
+
+
+def stack_groups(groups: Mapping[str, DataFrame], tag: str = "incubation_group") -> DataFrame:
+    """Stack per-group tables (for example one per incubation group) into one, tagged by group name.
+
+    Columns missing from some tables are NULL there; jar ids that repeat across
+    groups stay distinct through the tag.
+    """
+    parts = [df.withColumn(tag, F.lit(name)) for name, df in groups.items()]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p, allowMissingColumns=True)
+    return move_first(out, [tag])
+
+
 # ---------------------------------------------------------------- filters
 
 

@@ -41,16 +41,18 @@ def blocked_running(
     if how not in ("sum", "max"):
         raise ValueError("how must be 'sum' or 'max'")
     agg = F.sum if how == "sum" else F.max
-    blk = "__block"
-    rows = df.withColumn(blk, F.floor(F.col(order) / F.lit(block)))
-    per_block = rows.groupBy(part, blk).agg(agg(value).alias("__block_value"))
-    before = Window.partitionBy(part).orderBy(blk).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_block.select(part, blk, agg("__block_value").over(before).alias("__before"))
+    blk, key = "__block", "__part"
+    # The part is carried as a struct, which is never NULL: a NULL part still joins to its own
+    # blocks, and both branches below keep identical plans, so the input is shuffled once and reused.
+    rows = df.withColumns({key: F.struct(F.col(part)), blk: F.floor(F.col(order) / F.lit(block))})
+    per_block = rows.groupBy(key, blk).agg(agg(value).alias("__block_value"))
+    before = Window.partitionBy(key).orderBy(blk).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_block.select(key, blk, agg("__block_value").over(before).alias("__before"))
     end = Window.currentRow if inclusive else -1
-    inside = Window.partitionBy(part, blk).orderBy(order).rangeBetween(Window.unboundedPreceding, end)
-    joined = rows.join(offsets, [part, blk], "left").withColumn("__inside", agg(value).over(inside))
+    inside = Window.partitionBy(key, blk).orderBy(order).rangeBetween(Window.unboundedPreceding, end)
+    joined = rows.join(offsets, [key, blk], "left").withColumn("__inside", agg(value).over(inside))
     if how == "sum":
         total = F.coalesce(F.col("__before"), F.lit(0)) + F.coalesce(F.col("__inside"), F.lit(0))
     else:
         total = F.greatest(F.col("__before"), F.col("__inside"))
-    return joined.withColumn(out, total).drop(blk, "__before", "__inside")
+    return joined.withColumn(out, total).drop(key, blk, "__before", "__inside")

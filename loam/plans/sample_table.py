@@ -32,6 +32,7 @@ from loam.assays.fractions import SIZE_FRACTION_MASSES_SQL, size_fraction_masses
 from loam.assays.moisture import COMPLETE_MOISTURE_SQL, CORE_MOISTURE_SQL, complete_moisture, core_moisture, loose_soil_moisture
 from loam.functions.clean import safe_div
 from loam.operators.frames import exclude_sample, keep_identified
+from loam.operators.joins import join_prefer_left
 from loam.sources.csv_export import export_csv
 from loam.sources.sheets import SAMPLE_SHEETS, clean_sheet_sql, read_sheets
 from loam.sources.storage import output_path, store
@@ -135,6 +136,30 @@ def correct_and_normalise(joined: DataFrame) -> DataFrame:
     return out.select(*FINAL_COLUMNS)
 
 
+def water_holding_capacity(saturation: DataFrame) -> DataFrame:
+    """Water-holding capacity (g water per g soil at saturation) per (pedon_ID, horizon)."""
+    return saturation.withColumnRenamed("Average_saturated_water_g_per_g_soil", "WHC")
+
+
+def attach_cover(samples: DataFrame, cover: DataFrame) -> DataFrame:
+    """Repeat pedon-level ground cover columns on every horizon of the pedon."""
+    return join_prefer_left(samples, cover, "pedon_ID")
+
+
+def attach_sequencing(table: DataFrame, omics: DataFrame, seq_col: str = "seqID") -> DataFrame:
+    """Attach sequencing ids from a separate sheet by (pedon_ID, horizon); the id column goes first.
+
+    The sheet's ``pedon_ID`` may be text; it is read as a number (non-numbers find no match).
+    Site columns repeated on the sheet are dropped in favour of the table's.
+    """
+    o = omics.select(
+        F.col("pedon_ID").cast("string").try_cast("long").alias("pedon_ID"),
+        F.trim(F.col("horizon")).alias("horizon"), F.col(seq_col),
+    )
+    out = table.join(o, ["pedon_ID", "horizon"], "left")
+    return out.select(seq_col, *[c for c in out.columns if c != seq_col])
+
+
 def sample_table(sheets: dict[str, DataFrame], exclude_site: bool = True) -> DataFrame:
     """The sample table as one lazy plan over the cleaned sheets."""
     return correct_and_normalise(joined_sample_table(sheets["soil_samples"], assay_stages(sheets), exclude_site))

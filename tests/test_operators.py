@@ -11,7 +11,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from loam.functions.distributions import t_quantile
-from loam.operators.frames import first_per_key, pivot_longer, pivot_wider, replicate_spread, strict_mean
+from loam.operators.frames import constrain_levels, first_per_key, stack_groups, pivot_longer, pivot_wider, replicate_spread, strict_mean
 from loam.operators.joins import apply_patch, backfill, join_small, natural_left_join
 from loam.operators.prefix import blocked_running
 from loam.operators.stats import box_stats, exact_quantiles, fit_band, linear_fit, scatter_data
@@ -141,3 +141,12 @@ def test_scatter_ranges_on_every_row(spark):
     df = spark.createDataFrame([(1, 1.0, 5.0), (2, 3.0, None), (3, 2.0, 4.0)], "id int, a double, b double")
     got = rows(scatter_data(df, "a", "b", ["id"]))
     assert got == [(1, 1.0, 5.0, 1.0, 2.0, 4.0, 5.0), (3, 2.0, 4.0, 1.0, 2.0, 4.0, 5.0)]
+
+
+def test_constrain_levels_and_stack_groups(spark):
+    df = spark.createDataFrame([(" a",), ("B",), (None,)], "h string")
+    assert [r.h for r in constrain_levels(df, "h", ["a", "b"]).collect()] == ["a", None, None]
+    g1 = spark.createDataFrame([(1, 2.0)], "jar_ID long, day_3 double")
+    g2 = spark.createDataFrame([(1, 5.0)], "jar_ID long, day_5 double")
+    got = sorted(tuple(r) for r in stack_groups({"g1": g1, "g2": g2}).collect())
+    assert got == [("g1", 1, 2.0, None), ("g2", 1, None, 5.0)]

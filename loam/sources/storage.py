@@ -61,7 +61,10 @@ def cluster_for_write(df: DataFrame, partition_by: list[str], writers: int = WRI
     and commit time grow with tasks times values.
     """
     spread = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(writers))
-    return df.repartition(*[F.col(c) for c in partition_by], spread)
+    # An explicit count keeps adaptive execution from coalescing a small shuffle into one
+    # task, which would then write every file in turn.
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    return df.repartition(n, *[F.col(c) for c in partition_by], spread)
 
 
 def write_stage(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:

@@ -211,16 +211,19 @@ def fit_band(df: DataFrame, keys: Sequence[str], x: str, y: str, points: int = 8
 def scatter_data(df: DataFrame, x: str, y: str, carry: Sequence[str], facet: Sequence[str] = ()) -> DataFrame:
     """Complete (x, y) points with carried columns and each panel's axis ranges on every row.
 
-    Without ``facet`` all points share one panel.
+    Without ``facet`` all points share one panel: its four extremes come from one
+    partial aggregate and are attached as constants (no join).  With ``facet``
+    the per-panel ranges are joined back on the panel key.
     """
     pts = df.filter(F.col(x).isNotNull() & F.col(y).isNotNull()).select(
         *carry, *[f for f in facet if f not in carry], F.col(x).alias("x"), F.col(y).alias("y")
     )
-    panel = F.struct(*[F.col(f) for f in facet]) if facet else F.lit(0)
-    pts = pts.withColumn("__panel", panel)
-    ranges = pts.groupBy("__panel").agg(
-        F.min("x").alias("x_min"), F.max("x").alias("x_max"), F.min("y").alias("y_min"), F.max("y").alias("y_max")
-    )
+    extremes = [F.min("x").alias("x_min"), F.max("x").alias("x_max"), F.min("y").alias("y_min"), F.max("y").alias("y_max")]
+    if not facet:
+        r = pts.agg(*extremes).first()
+        out = pts.withColumns({k: F.lit(r[k]).cast("double") for k in ("x_min", "x_max", "y_min", "y_max")})
+        return out.select(*carry, "x", "y", "x_min", "x_max", "y_min", "y_max")
+    pts = pts.withColumn("__panel", F.struct(*[F.col(f) for f in facet]))
+    ranges = pts.groupBy("__panel").agg(*extremes)
     out = join_small(pts, ranges, "__panel", "inner")
     return out.select(*carry, "x", "y", "x_min", "x_max", "y_min", "y_max")
-

@@ -150,3 +150,10 @@ def test_constrain_levels_and_stack_groups(spark):
     g2 = spark.createDataFrame([(1, 5.0)], "jar_ID long, day_5 double")
     got = sorted(tuple(r) for r in stack_groups({"g1": g1, "g2": g2}).collect())
     assert got == [("g1", 1, 2.0, None), ("g2", 1, None, 5.0)]
+
+
+def test_scatter_ranges_per_facet(spark):
+    df = spark.createDataFrame([(1, "a", 1.0, 5.0), (2, "a", 3.0, 1.0), (3, "b", 2.0, 4.0)],
+                               "id int, f string, a double, b double")
+    got = rows(scatter_data(df, "a", "b", ["id"], facet=["f"]))
+    assert got == [(1, 1.0, 5.0, 1.0, 3.0, 1.0, 5.0), (2, 3.0, 1.0, 1.0, 3.0, 1.0, 5.0), (3, 2.0, 4.0, 2.0, 2.0, 4.0, 4.0)]

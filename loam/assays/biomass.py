@@ -78,9 +78,9 @@ def extract_summary(extracts: DataFrame) -> DataFrame:
 
 
 def microbial_biomass_job(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
-    """Biomass per pedon and horizon; writes the biomass stage table."""
+    """Biomass per pedon and horizon; writes it as the ``microbial_biomass`` stage table."""
     df = microbial_biomass(read_sheet(spark, base, "toc_extracts"))
-    return store(df, output_path(spark, "stages/biomass", out))
+    return store(df, output_path(spark, "microbial_biomass", out))
 
 
 def fumigated_extract_job(spark: SparkSession, base: str) -> DataFrame:

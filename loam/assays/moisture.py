@@ -134,7 +134,7 @@ def moisture_replicate_spread(cores: DataFrame, core_volume: float = CORE_VOLUME
 def core_moisture_job(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Per-sample core moisture; writes the core moisture stage table."""
     df = core_moisture(read_sheet(spark, base, "moisture_cores"))
-    return store(df, output_path(spark, "stages/core_moisture", out))
+    return store(df, output_path(spark, "core_moisture", out))
 
 
 def loose_soil_moisture_job(spark: SparkSession, base: str) -> DataFrame:

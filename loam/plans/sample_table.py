@@ -365,7 +365,7 @@ FROM (
 
 
 def omics_csv_export_job(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
-    """Write the omics table as header CSV (NULL as ``NA``) to ``<out>/omics_csv``; return its rows."""
-    omics = store(omics_table(sample_table_from(spark, base)), output_path(spark, "omics_table", out))
-    export_csv(omics, output_path(spark, "omics_csv", out))
+    """Write the omics table as header CSV (NULL as ``NA``) to ``<out>/omics_export/csv``; return its rows."""
+    omics = store(omics_table(sample_table_from(spark, base)), output_path(spark, "omics_export/rows", out))
+    export_csv(omics, output_path(spark, "omics_export/csv", out))
     return omics

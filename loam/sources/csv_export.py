@@ -60,9 +60,10 @@ def read_lab_csv(
 ) -> DataFrame:
     """Read header CSV lab sheets with trimmed headers and cells, NULL tokens, and a declared schema.
 
-    Columns are bound by (trimmed) header name, so sheets with the same columns
-    in another order load correctly; list each layout's files in its own call
-    and combine the results with ``unionByName``.  Numbers may carry thousands
+    Columns are bound to the schema by (trimmed) header name.  Within one call
+    all files must share the first file's column order (Spark reads later
+    files by position); read each layout in its own call and combine the
+    results with ``unionByName``.  Numbers may carry thousands
     separators; text that is not a number becomes NULL.  Without a schema all
     columns stay text.
     """

@@ -80,5 +80,7 @@ def read_stage(spark: SparkSession, path: str) -> DataFrame:
 def store(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` and return the stored copy, which cuts the lineage at that point."""
     write_stage(df, path, partition_by)
-    stored = read_stage(df.sparkSession, path)
+    # Read back with the written schema, so partition columns keep their type (a group named
+    # "007" stays text) and no file footers need to be inferred.
+    stored = df.sparkSession.read.schema(df.schema).parquet(path)
     return stored.select(*df.columns)

@@ -60,7 +60,7 @@ def start_refresh(
         parts = [r[0] for r in rows.select(PART).distinct().collect()]
         if not parts:
             return
-        affected = s.read.parquet(landed).filter(F.col(PART).isin(parts)).drop(PART, "batch_id")
+        affected = s.read.schema(rows.schema).parquet(landed).filter(F.col(PART).isin(parts)).drop(PART, "batch_id")
         out = compute(affected).withColumn(PART, part_of())
         (cluster_for_write(out, [PART], STREAM_WRITERS).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy(PART).parquet(result))

@@ -76,6 +76,18 @@ def fraction_chemistry(elements: DataFrame) -> DataFrame:
     return e.filter(F.col("fraction").isin(list(FRACTION_LEVELS))).groupBy("pedon_ID", "horizon").agg(*aggs)
 
 
+def particle_size(texture: DataFrame, samples: DataFrame) -> DataFrame:
+    """Texture rows keyed by (pedon_ID, horizon) with the sample id attached from the registry.
+
+    The lab's row number (``sample_num``) is dropped; texture class and the
+    sand, silt and clay percentages pass through.  Every registry sample with
+    the same pedon and horizon gives a row; no match keeps the row with a NULL id.
+    """
+    reg = samples.select("pedon_ID", "horizon", "unique_ID")
+    rows = texture.drop("sample_num").join(reg, ["pedon_ID", "horizon"], "left")
+    return rows.select("unique_ID", *[c for c in rows.columns if c != "unique_ID"])
+
+
 def size_fraction_masses_job(spark: SparkSession, base: str) -> DataFrame:
     return size_fraction_masses(read_sheet(spark, base, "size_fractions"))
 

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from loam.assays.biomass import microbial_biomass
 from loam.assays.carbon import carbonate_percent, organic_carbon
 from loam.assays.extraction import hh_extraction_per_gram
-from loam.assays.fractions import fraction_chemistry, pan_totals, size_fraction_masses
+from loam.assays.fractions import fraction_chemistry, pan_totals, particle_size, size_fraction_masses
 from loam.assays.moisture import beaker_hygroscopic, complete_moisture, core_moisture, loose_soil_moisture
 from loam.functions.clean import ALL_HORIZONS, clean_horizon
-from loam.incubation.respiration import cumulative_respiration, respiration_curves
+from loam.incubation.respiration import co2_to_carbon, cumulative_respiration, respiration_curves
 from loam.plans.sample_table import FINAL_COLUMNS, correct_and_normalise
 from loam.sources.sheets import SCHEMAS, clean_sheet
 
@@ -171,3 +171,18 @@ def test_running_sums_never_fall_and_ignore_partitioning(spark):
 def test_horizon_cleaning(spark, text, levels, expected):
     df = spark.createDataFrame([(text,)], "h string")
     assert df.select(clean_horizon("h", levels or ALL_HORIZONS).alias("h")).collect()[0].h == expected
+
+
+def test_co2_to_carbon_vector(spark):
+    df = spark.createDataFrame([(1.0,), (None,)], "CO2_mL double")
+    got = [r.mg_co2_c for r in co2_to_carbon(df).collect()]
+    assert close(got[0], 0.4959314318) and got[1] is None
+
+
+def test_particle_size_attaches_sample_ids(spark):
+    texture = spark.createDataFrame([(1, 7, "a", "loam", 40.0, 40.0, 20.0), (2, 8, "c", "sand", 90.0, 5.0, 5.0)],
+                                    "sample_num long, pedon_ID long, horizon string, texture_class string, "
+                                    "sand double, silt double, clay double")
+    reg = sheet(spark, "soil_samples", [dict(unique_ID=70, pedon_ID=7, horizon="a", location="x")])
+    got = sorted((r.unique_ID or 0, r.pedon_ID, r.texture_class) for r in particle_size(texture, reg).collect())
+    assert got == [(0, 8, "sand"), (70, 7, "loam")]

@@ -34,14 +34,14 @@ def join_small(
     small: DataFrame,
     on: str | Sequence[str],
     how: str = "left",
-    max_rows: int = BROADCAST_ROW_LIMIT,
+    max_rows: int | None = None,
     salt_buckets: int = SALT_BUCKETS,
 ) -> DataFrame:
     """Join ``big`` to a lookup table ``small`` whose size is checked before broadcasting.
 
     ``small`` is checkpointed (reliably, into the shared checkpoint folder) so
     it is computed once; then its row count decides the strategy.  Under
-    ``max_rows`` it is broadcast.  Otherwise each ``big`` row gets a salt from a
+    ``max_rows`` (default ``BROADCAST_ROW_LIMIT``) it is broadcast.  Otherwise each ``big`` row gets a salt from a
     hash of its own values (deterministic, so a recomputed task yields the same
     rows) and ``small`` is replicated once per salt value, so no key, however
     hot, is handled by a single task.
@@ -50,7 +50,7 @@ def join_small(
     shared_dir(small.sparkSession)
     small = small.checkpoint(eager=True)
     n = small.count()
-    if n <= max_rows:
+    if n <= (BROADCAST_ROW_LIMIT if max_rows is None else max_rows):
         return big.join(F.broadcast(small), keys, how)
     salt = "__salt"
     salted_big = big.withColumn(

@@ -32,8 +32,8 @@ from pyspark.sql.streaming import StreamingQuery
 from loam.sources.storage import cluster_for_write
 
 PART = "part"
-# Tasks writing each partition value of the landed rows and of the result.
-STREAM_WRITERS = 2
+# Tasks writing each partition value of the landed rows and of the result (a micro-batch is bounded by its trigger).
+STREAM_WRITERS = 1
 
 
 def start_refresh(

@@ -48,20 +48,21 @@ def output_path(spark: SparkSession, name: str, root: str | None = None) -> str:
     return f"{output_root(spark, root)}/{name}"
 
 
-# Writers per output partition value: rows of one partition value are spread over this many
-# tasks (by a hash of the row), which bounds the files per value without sending a large
-# partition value to a single task.
-WRITERS_PER_PARTITION = 4
-
-
-def cluster_for_write(df: DataFrame, partition_by: list[str], writers: int = WRITERS_PER_PARTITION) -> DataFrame:
-    """Gather each output partition value's rows into at most ``writers`` tasks before a partitioned write.
+def cluster_for_write(df: DataFrame, partition_by: list[str], writers: int | None = None) -> DataFrame:
+    """Gather each output partition value's rows into few tasks before a partitioned write.
 
     Without this every task writes one file per value it holds, so file count
-    and commit time grow with tasks times values.
+    and commit time grow with tasks times values.  By default the ``rebalance``
+    hint lets adaptive execution size the tasks from the shuffled data: small
+    values share a task, a large value is split over several, so a value
+    holding a large share of the rows never lands in one task.  With
+    ``writers``, each value is spread over that many tasks by a hash of the row.
     """
+    cols = [F.col(c) for c in partition_by]
+    if writers is None:
+        return df.hint("rebalance", *cols)
     spread = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(writers))
-    return df.repartition(*[F.col(c) for c in partition_by], spread)
+    return df.repartition(*cols, spread)
 
 
 def write_stage(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:

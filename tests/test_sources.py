@@ -8,10 +8,12 @@ import os
 import tempfile
 import zipfile
 
+import pytest
 from pyspark.sql import types as T
 
 from loam.sources.analyzer_export import injection_rows, parse_export, read_export_cells, summary_rows
 from loam.sources.csv_export import export_csv, read_csv_export, read_lab_csv, read_texture_report
+from loam.sources.storage import output_path, shared_dir
 from loam.sources.workbooks import read_workbook_cells, sheet_table, workbook_cells
 
 SCHEMA = T.StructType([
@@ -137,3 +139,43 @@ def test_texture_report_drops_units_and_blank_rows(spark):
     assert [r.sample for r in got] == [7, 8]
     assert got[0].silt_clay == 38.75 and got[1].sand is None and got[1].silt_clay == 60.0
     assert got[0].date_received == dt.date(2020, 1, 15) and got[1].date_received == dt.date(2020, 2, 3)
+
+
+class _Conf:
+    def __init__(self, values):
+        self.values = values
+
+    def get(self, key, default=None):
+        return self.values.get(key, default)
+
+
+class _Context:
+    def __init__(self, master):
+        self.master = master
+        self.dir = None
+
+    def getCheckpointDir(self):
+        return self.dir
+
+    def setCheckpointDir(self, d):
+        self.dir = d
+
+
+class _Session:
+    """Stand-in for a session, with only what the output-folder lookup reads."""
+
+    def __init__(self, master, values=None):
+        self.conf = _Conf(values or {})
+        self.sparkContext = _Context(master)
+
+
+def test_shared_folder_setting_and_fallbacks():
+    set_ = _Session("spark://cluster:7077", {"spark.checkpoint.dir": "/shared/ckpt/"})
+    assert shared_dir(set_) == "/shared/ckpt" and output_path(set_, "t") == "/shared/ckpt/loam/t"
+    chosen = _Session("yarn", {"spark.checkpoint.dir": "/shared/ckpt", "loam.output.dir": "/lake/soil"})
+    assert output_path(chosen, "sample_table") == "/lake/soil/sample_table"
+    local = _Session("local[4]")
+    d = shared_dir(local)
+    assert os.path.isdir(d) and local.sparkContext.getCheckpointDir() == d
+    with pytest.raises(RuntimeError):
+        shared_dir(_Session("yarn"))

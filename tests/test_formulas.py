@@ -15,7 +15,13 @@ from loam.assays.fractions import fraction_chemistry, pan_totals, particle_size,
 from loam.assays.moisture import beaker_hygroscopic, complete_moisture, core_moisture, loose_soil_moisture
 from loam.functions.clean import ALL_HORIZONS, clean_horizon
 from loam.incubation.respiration import co2_to_carbon, cumulative_respiration, respiration_curves
-from loam.plans.sample_table import FINAL_COLUMNS, correct_and_normalise
+from loam.plans.sample_table import (
+    FINAL_COLUMNS,
+    attach_cover,
+    attach_sequencing,
+    correct_and_normalise,
+    water_holding_capacity,
+)
 from loam.sources.sheets import SCHEMAS, clean_sheet
 
 
@@ -186,3 +192,19 @@ def test_particle_size_attaches_sample_ids(spark):
     reg = sheet(spark, "soil_samples", [dict(unique_ID=70, pedon_ID=7, horizon="a", location="x")])
     got = sorted((r.unique_ID or 0, r.pedon_ID, r.texture_class) for r in particle_size(texture, reg).collect())
     assert got == [(0, 8, "sand"), (70, 7, "loam")]
+
+
+def test_sequencing_cover_and_water_holding_helpers(spark):
+    table = spark.createDataFrame([(1, 7, "a", 0.5), (2, 7, "c", None), (3, 8, "a", 1.0)],
+                                  "unique_ID long, pedon_ID long, horizon string, bare_ground_pct double")
+    # Made-up sequencing sheet: pedon ids stored as text, one not a number.
+    omics = spark.createDataFrame([("SQ1", "7", " a "), ("SQ2", "x8", "a")], "seqID string, pedon_ID string, horizon string")
+    seq = attach_sequencing(table, omics)
+    assert seq.columns[0] == "seqID"
+    assert sorted((r.unique_ID, r.seqID) for r in seq.collect()) == [(1, "SQ1"), (2, None), (3, None)]
+    cover = spark.createDataFrame([(7, 20.0, 0.9)], "pedon_ID long, bare_ground_pct double, plant_cover_pct double")
+    got = {r.unique_ID: r for r in attach_cover(table, cover).collect()}
+    assert got[1].bare_ground_pct == 0.5 and got[2].bare_ground_pct is None and got[2].plant_cover_pct == 0.9
+    assert got[3].plant_cover_pct is None
+    sat = spark.createDataFrame([(7, "a", 0.42)], "pedon_ID long, horizon string, Average_saturated_water_g_per_g_soil double")
+    assert water_holding_capacity(sat).columns == ["pedon_ID", "horizon", "WHC"]

@@ -108,27 +108,36 @@ def whole_hashes(sets: list[np.ndarray], sizes: np.ndarray) -> np.ndarray:
     return out
 
 
-def may_link(n_a, n_b, at_a, at_b):
-    """Whether sizes and the positions of the first common shingle allow the similarity (for arrays and columns)."""
-    total, rest_a, rest_b = n_a + n_b, n_a - at_a, n_b - at_b
-    return (4 * n_a >= 3 * n_b) & (4 * n_b >= 3 * n_a) & (7 * rest_a >= 3 * total) & (7 * rest_b >= 3 * total)
+def sizes_fit(n_a, n_b):
+    """Whether sets of these sizes can have the similarity (for arrays and columns)."""
+    return (4 * n_a >= 3 * n_b) & (4 * n_b >= 3 * n_a)
 
 
-MEETINGS = "shingle long, a long, b long, n long, at int"
+def may_link(n_a: Column, n_b: Column, common: Column) -> Column:
+    """Whether sets with ``common`` shingles in both prefixes can have the similarity.
+
+    Beyond the shorter prefix there are at most as many common shingles as that set has left, and
+    similar sets share three sevenths of their sizes' sum.
+    """
+    left = F.greatest(F.ceil(0.75 * n_a), F.ceil(0.75 * n_b)) - 1
+    return sizes_fit(n_a, n_b) & (7 * (common + left) >= 3 * (n_a + n_b))
+
+
+#: Candidate pairs with their sizes and how many shingles they met under, or postings of crowded shingles (``b`` NULL).
+MEETINGS = "shingle long, a long, b long, n_a long, n_b long, common long"
 
 
 def meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From postings sorted by shingle: candidate pairs of groups, and the postings of crowded shingles (``b`` NULL).
+    """From postings sorted by shingle: candidate pairs of groups, and the postings of crowded shingles.
 
     Rows stream through: of a run that goes on in the next batch only the last rows and its pivot are held.
     """
-    names = ("shingle", "id", "n", "at")
+    names, schema = ("shingle", "id", "n"), pa.schema([(x.split()[0], pa.int64()) for x in MEETINGS.split(", ")])
     held = {c: np.zeros(0, np.int64) for c in names}
     pivot, crowded = None, False
     for batch in batches:
-        new = {c: batch.column(i).to_numpy(zero_copy_only=False).astype(np.int64) for i, c in enumerate(names)}
         old = len(held["shingle"])
-        x = {c: np.concatenate([held[c], new[c]]) for c in names}
+        x = {c: np.concatenate([held[c], batch.column(i).to_numpy(zero_copy_only=False)]) for i, c in enumerate(names)}
         total = len(x["shingle"])
         if total == 0:
             continue
@@ -150,22 +159,22 @@ def meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if goes_on:
             for c in names:
                 first[c][run == 0] = pivot[c]
-        star = np.flatnonzero(long[run] & (np.arange(total) >= old) & (first["id"] != x["id"]))
+        star = np.flatnonzero(long[run] & (np.arange(total) >= old))
         a, b = np.concatenate(left), np.concatenate(right)
-        pairs = {c: (np.concatenate([x[c][a], first[c][star]]), np.concatenate([x[c][b], x[c][star]])) for c in names}
-        keep = may_link(*pairs["n"], *pairs["at"]) & (pairs["id"][0] != pairs["id"][1])
-        one, other = pairs["id"][0][keep], pairs["id"][1][keep]
-        found = np.unique(np.stack([np.minimum(one, other), np.maximum(one, other)]), axis=1) if len(one) else np.zeros((2, 0), np.int64)
+        one = np.stack([np.concatenate([x[c][a], first[c][star]]) for c in ("id", "n")])
+        other = np.stack([np.concatenate([x[c][b], x[c][star]]) for c in ("id", "n")])
+        keep = sizes_fit(one[1], other[1]) & (one[0] != other[0])
+        one, other = one[:, keep], other[:, keep]
+        swap = one[0] > other[0]
+        low, high = np.where(swap, other, one), np.where(swap, one, other)
+        pairs, common = np.unique(np.stack([low[0], high[0], low[1], high[1]]), axis=1, return_counts=True) if low.size else (np.zeros((4, 0), np.int64), np.zeros(0, np.int64))
+        yield pa.RecordBatch.from_arrays([pa.nulls(len(common), pa.int64()), *map(pa.array, pairs), pa.array(common)], schema=schema)
         many = long[run]
         if goes_on:
             many[:old] = False
         full = np.flatnonzero(many)
-        none = lambda kind: pa.nulls(found.shape[1], kind)
-        yield pa.RecordBatch.from_arrays([none(pa.int64()), pa.array(found[0]), pa.array(found[1]), none(pa.int64()), none(pa.int32())], ["shingle", "a", "b", "n", "at"])
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(x["shingle"][full]), pa.array(x["id"][full]), pa.nulls(len(full), pa.int64()), pa.array(x["n"][full]), pa.array(x["at"][full].astype(np.int32))],
-            ["shingle", "a", "b", "n", "at"],
-        )
+        none = pa.nulls(len(full), pa.int64())
+        yield pa.RecordBatch.from_arrays([pa.array(x["shingle"][full]), pa.array(x["id"][full]), none, pa.array(x["n"][full]), none, none], schema=schema)
         crowded = bool(long[-1])
         if not (goes_on and len(opens) == 1):
             pivot = {c: x[c][opens[-1]] for c in names}
@@ -221,13 +230,13 @@ def near_copy_classes(docs: DataFrame) -> DataFrame:
 
     leaders = members.where("id = leader").select(F.col("id").alias("doc_id"))
     prefixes = some.join(leaders, "doc_id", "left_semi").dropDuplicates(["doc_id", "group_key"])
-    postings = prefixes.select(F.posexplode("prefix").alias("at", "shingle"), F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"))
-    sorted_ = postings.select("shingle", "id", "n", "at").repartition("shingle").sortWithinPartitions("shingle", "id")
-    met = kept(sorted_.mapInArrow(meetings, MEETINGS), "meetings")
-    group_pairs = met.where("b IS NOT NULL").select("a", "b").distinct()
+    postings = prefixes.select(F.explode("prefix").alias("shingle"), F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"))
+    met = kept(postings.repartition("shingle").sortWithinPartitions("shingle", "id").mapInArrow(meetings, MEETINGS), "meetings")
+    group_pairs = met.where("b IS NOT NULL").groupBy("a", "b", "n_a", "n_b").agg(F.sum("common").alias("common"))
+    likely = may_link(F.col("n_a"), F.col("n_b"), F.col("common"))
 
     inside = members.where("id <> leader").select(F.col("leader").alias("a"), F.col("id").alias("b"))
-    links = verified(group_pairs.union(inside), docs)
+    links = verified(group_pairs.where(likely).select("a", "b").union(inside), docs)
     links = links.union(verified(still_apart(met, group_pairs, members, components(links)), docs))
 
     found = components(links)
@@ -242,27 +251,35 @@ def near_copy_classes(docs: DataFrame) -> DataFrame:
 def still_apart(met: DataFrame, group_pairs: DataFrame, members: DataFrame, found: DataFrame) -> DataFrame:
     """Pairs of classes that may be similar, weren't compared, and lie in different components so far.
 
-    They meet on shelves: under a crowded shingle, or in a pair of groups (or one group) with several classes.
-    On each shelf the classes outside its largest component are compared with all others.
+    Under each crowded shingle the classes outside its largest component are compared with all others, so the
+    shingles that two classes of different components share are all counted.  Groups of several classes were
+    compared by their leaders alone; their other classes are compared where the groups may be similar.
     """
-    placed = kept(
-        members.join(found.toDF("id", "root"), "id", "left").select("id", "leader", "classes", F.coalesce("root", "id").alias("root")), "placed"
-    )
-    several = placed.where("classes > 1").select("leader").distinct()
-    pairs = group_pairs.join(several.toDF("a"), "a", "left_semi").union(group_pairs.join(several.toDF("b"), "b", "left_semi").select("a", "b"))
-    pairs = pairs.union(several.select("leader", "leader")).toDF("a", "b").distinct()
-    free = {"n": F.lit(1).cast("long"), "at": F.lit(0)}
-    of_pairs = pairs.select(F.array("a", "b").alias("shelf"), F.explode(F.array_distinct(F.array("a", "b"))).alias("leader")).withColumns(free)
-    of_shingles = met.where("b IS NULL").select(F.array("shingle").alias("shelf"), F.col("a").alias("leader"), "n", "at")
-    shelves = of_pairs.union(of_shingles).join(placed, "leader").select("shelf", "id", "root", "n", "at")
-
-    sizes = shelves.groupBy("shelf", "root").count()
-    mixed = sizes.groupBy("shelf").agg(F.max(F.struct("count", "root"))["root"].alias("largest"), F.count("*").alias("roots")).where("roots > 1")
-    open_ = kept(shelves.join(mixed.select("shelf", "largest"), "shelf"), "shelves")
-    a, b = open_.where("root <> largest").alias("a"), open_.alias("b")
-    differ = (F.col("a.shelf") == F.col("b.shelf")) & (F.col("a.root") != F.col("b.root"))
-    fits = may_link(F.col("a.n"), F.col("b.n"), F.col("a.at"), F.col("b.at"))
-    return a.join(b, differ & fits).select(F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b"))
+    placed = members.join(found.toDF("id", "root"), "id", "left").select("id", "leader", "classes", F.coalesce("root", "id").alias("root"))
+    placed = kept(placed, "placed")
+    crowded = met.where("b IS NULL").select("shingle", F.col("a").alias("id"), F.col("n_a").alias("n")).join(placed.select("id", "root"), "id")
+    sizes = crowded.groupBy("shingle", "root").count()
+    mixed = sizes.groupBy("shingle").agg(F.max(F.struct("count", "root"))["root"].alias("largest"), F.count("*").alias("roots")).where("roots > 1")
+    shelves = kept(crowded.join(mixed.select("shingle", "largest"), "shingle"), "shelves")
+    x, y = shelves.where("root <> largest").alias("x"), shelves.alias("y")
+    apart = (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.root") != F.col("y.root")) & sizes_fit(F.col("x.n"), F.col("y.n"))
+    once = (F.col("y.root") == F.col("y.largest")) | (F.col("x.id") < F.col("y.id"))
+    low, high = F.least(F.struct("x.id", "x.n"), F.struct("y.id", "y.n")), F.greatest(F.struct("x.id", "x.n"), F.struct("y.id", "y.n"))
+    met_there = x.join(y, apart & once).select(low.alias("low"), high.alias("high")).groupBy("low", "high").agg(F.count("*").alias("common"))
+    # Pairs counted under short runs add to these; where a crowded run counted its neighbours too, the sum is only too high.
+    both = met_there.select(F.col("low.id").alias("a"), F.col("high.id").alias("b"), F.col("low.n").alias("n_a"), F.col("high.n").alias("n_b"), "common")
+    total = both.union(group_pairs.select(both.columns).join(both.select("a", "b"), ["a", "b"], "left_semi").select(both.columns))
+    total = total.groupBy("a", "b", "n_a", "n_b").agg(F.sum("common").alias("common"))
+    total = kept(total, "apart")
+
+    likely = may_link(F.col("n_a"), F.col("n_b"), F.col("common"))
+    near = group_pairs.union(total).where(likely).select("a", "b").distinct()
+    several = placed.where("classes > 1").select(F.col("leader").alias("a"), F.col("leader").alias("b")).distinct()
+    one, other = (placed.select(F.col("leader").alias(c), F.col("id").alias(f"id_{c}"), F.col("root").alias(f"root_{c}")) for c in "ab")
+    pairs = near.union(several).join(one, "a").join(other, "b").where("root_a <> root_b")
+    pairs = pairs.select(F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b"))
+    compared = group_pairs.where(likely).select("a", "b")
+    return pairs.join(compared, ["a", "b"], "left_anti")
 
 
 def document_near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:

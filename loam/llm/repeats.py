@@ -6,9 +6,10 @@ many times over.  Recompression leaves few symbols to compare instead:
 
 1. In rounds, runs of one symbol and pairs of neighbours get a new name each.  A name is a hash of
    what it stands for, so equal text gets equal names in every task without a dictionary.
-   What a symbol depends on is tracked, so it is known which symbols lie inside a window
-   whatever surrounds it: equal windows hold equal interior symbols.
-2. Each window is filed under the smallest name inside it.  Consecutive windows filed alike form a
+   The words that a symbol depends on are tracked, so it is known which symbols lie inside a
+   window whatever surrounds it: equal windows hold equal interior symbols.  From there on a
+   symbol stands for those words, about twenty, which unrelated texts hardly share.
+2. Each window is filed under the smallest symbol inside it.  Consecutive windows filed alike form a
    block, about one per fifteen words.  Blocks whose symbol only one document has are done with.
 3. Blocks equal as a whole are resolved at once: all but the first document's are repeats.  Where
    blocks share a symbol but differ, at the edges of repeated passages, the first document of
@@ -42,7 +43,10 @@ BLOCKS = "array<struct<symbol:bigint,content:bigint,start:int,n:int>>"
 
 
 def recompress(words: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Symbols of the last round with the range of words that each depends on; those that depend on an edge are left out."""
+    """What the symbols of the last round depend on: the hash of those words, and their range.
+
+    Symbols that depend on where a text begins or ends are left out.
+    """
     symbol, low = words, np.arange(len(words))
     high = low + 1
     for round_ in range(ROUNDS):
@@ -73,7 +77,8 @@ def recompress(words: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndar
             low, high = np.minimum.reduceat(low, opens), np.maximum.reduceat(high, opens)
             symbol, text = names, text[opens]
     inner = (low >= 0) & (high < EDGE)
-    return symbol[inner], low[inner], high[inner]
+    low, high = low[inner], high[inner]
+    return sequence_hashes(words, low, high - low), low, high
 
 
 def smallest_inside(symbol: np.ndarray, low: np.ndarray, high: np.ndarray, start: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:

@@ -34,7 +34,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 SHINGLE_WORDS = 5
 #: The most common shingles that are put last in the global order.  The links are the same for any number.
-COMMON_SHINGLES = 100_000
+COMMON_SHINGLES = 500_000
 #: Groups under one shingle up to which all pairs are candidates at once.
 SHORT_RUN = 8
 
@@ -69,7 +69,7 @@ def common_shingles(docs: DataFrame) -> np.ndarray:
         for batch in batches:
             sets = {int(x.sum()): x for x in shingle_sets(batch.column(0)) if len(x)}
             found, n = np.unique(np.concatenate([np.zeros(0, np.uint64), *sets.values()]), return_counts=True)
-            often = n >= 4
+            often = n >= 2
             yield pa.RecordBatch.from_arrays([pa.array(found[often].view(np.int64)), pa.array(n[often])], ["shingle", "n"])
 
     sums = docs.select("text").mapInArrow(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))

@@ -29,7 +29,7 @@ from loam.llm.store import free_name
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 #: Bytes of rows that one trie may hold before it is emptied.
-TRIE_BYTES = 64 << 20
+TRIE_BYTES = 24 << 20
 
 
 class Node:

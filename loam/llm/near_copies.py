@@ -237,9 +237,8 @@ def near_copy_classes(docs: DataFrame) -> DataFrame:
 
     inside = members.where("id <> leader").select(F.col("leader").alias("a"), F.col("id").alias("b"))
     links = verified(group_pairs.where(likely).select("a", "b").union(inside), docs)
-    links = links.union(verified(still_apart(met, group_pairs, members, components(links)), docs))
-
-    found = components(links)
+    found = kept(components(links), "components")
+    found = joined(found, verified(still_apart(met, group_pairs, members, found), docs))
     smallest = found.groupBy("root").agg(F.min("node").alias("component_id"))
     named = found.join(smallest, "root").select(F.col("node").alias("id"), "component_id")
     by_class = classes.join(named, "id", "left").select("n_shingles", "set_key", F.coalesce("component_id", "id").alias("component_id"))
@@ -248,6 +247,14 @@ def near_copy_classes(docs: DataFrame) -> DataFrame:
     )
 
 
+def joined(found: DataFrame, links: DataFrame) -> DataFrame:
+    """Components after more links, worked out on the components alone."""
+    sides = links.join(found.toDF("a", "root_a"), "a", "left").join(found.toDF("b", "root_b"), "b", "left")
+    later = components(sides.select(F.coalesce("root_a", "a").alias("a"), F.coalesce("root_b", "b").alias("b")))
+    moved = found.join(later.toDF("root", "top"), "root", "left").select("node", F.coalesce("top", "root").alias("root"))
+    return kept(moved.union(later).distinct(), "components")
+
+
 def still_apart(met: DataFrame, group_pairs: DataFrame, members: DataFrame, found: DataFrame) -> DataFrame:
     """Pairs of classes that may be similar, weren't compared, and lie in different components so far.
 

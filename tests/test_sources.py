@@ -60,7 +60,7 @@ EXPORT = (
 # Made-up summary-layout export.
 SUMMARY = (
     '="[Data]"\t\n="Type"\t="Anal."\t="Sample Name"\t="Sample ID"\t="NPOC"\t="TN"\t="Unit"\t="Date / Time"\t\n'
-    '="Unknown"\t="NPOC/TN"\t="1037"\t="DI"\t="4.931"\t="0.7492"\t="mg/L"\t="8/5/2019 4:20:54 PM"\t\n'
+    '="Unknown"\t="NPOC/TN"\t="B7x"\t="rinse"\t="2.5"\t="0.125"\t="mg/L"\t="1/2/2020 3:04:05 AM"\t\n'
 )
 
 
@@ -83,7 +83,7 @@ def test_read_exports_both_layouts(spark):
     assert [r.inj_no for r in inj] == [1, 2] and inj[0].conc == 0.92 and inj[1].conc is None
     assert inj[0].analysed_at == dt.datetime(2019, 11, 21, 13, 5, 9) and inj[1].excluded == 1
     s = summary_rows(cells).collect()
-    assert len(s) == 1 and s[0].NPOC == 4.931 and s[0].TN == 0.7492 and s[0].sample_id == "DI"
+    assert len(s) == 1 and s[0].NPOC == 2.5 and s[0].TN == 0.125 and s[0].sample_id == "rinse"
 
 
 def _workbook() -> bytes:
@@ -179,3 +179,10 @@ def test_shared_folder_setting_and_fallbacks():
     assert os.path.isdir(d) and local.sparkContext.getCheckpointDir() == d
     with pytest.raises(RuntimeError):
         shared_dir(_Session("yarn"))
+
+
+def test_csv_export_keeps_spaces_around_text(spark, tmp_path):
+    frame = spark.createDataFrame([(1, " pad "), (2, "x\t"), (3, None)], "id long, name string")
+    export_csv(frame, str(tmp_path / "csv"))
+    back = read_csv_export(spark, str(tmp_path / "csv"), frame.schema)
+    assert sorted(back.collect()) == sorted(frame.collect())

@@ -123,8 +123,14 @@ def may_link(n_a: Column, n_b: Column, common: Column) -> Column:
     return sizes_fit(n_a, n_b) & (7 * (common + left) >= 3 * (n_a + n_b))
 
 
-#: Candidate pairs with their sizes and how many shingles they met under, or postings of crowded shingles (``b`` NULL).
-MEETINGS = "shingle long, a long, b long, n_a long, n_b long, common long"
+def early(n_a: Column, left_a: Column, n_b: Column, left_b: Column) -> Column:
+    """Whether a shingle can be the first that two similar sets share, given how many each has from there on."""
+    return 7 * F.least(left_a, left_b) >= 3 * (n_a + n_b)
+
+
+#: Candidate pairs with their sizes and how many shingles they met under, or postings of crowded shingles
+#: (``b`` NULL) with how many shingles the set has from there on.
+MEETINGS = "shingle long, a long, b long, n_a long, n_b long, common long, left long"
 
 
 def meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -132,7 +138,7 @@ def meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     Rows stream through: of a run that goes on in the next batch only the last rows and its pivot are held.
     """
-    names, schema = ("shingle", "id", "n"), pa.schema([(x.split()[0], pa.int64()) for x in MEETINGS.split(", ")])
+    names, schema = ("shingle", "id", "n", "left"), pa.schema([(x.split()[0], pa.int64()) for x in MEETINGS.split(", ")])
     held = {c: np.zeros(0, np.int64) for c in names}
     pivot, crowded = None, False
     for batch in batches:
@@ -168,13 +174,13 @@ def meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         swap = one[0] > other[0]
         low, high = np.where(swap, other, one), np.where(swap, one, other)
         pairs, common = np.unique(np.stack([low[0], high[0], low[1], high[1]]), axis=1, return_counts=True) if low.size else (np.zeros((4, 0), np.int64), np.zeros(0, np.int64))
-        yield pa.RecordBatch.from_arrays([pa.nulls(len(common), pa.int64()), *map(pa.array, pairs), pa.array(common)], schema=schema)
+        yield pa.RecordBatch.from_arrays([pa.nulls(len(common), pa.int64()), *map(pa.array, pairs), pa.array(common), pa.nulls(len(common), pa.int64())], schema=schema)
         many = long[run]
         if goes_on:
             many[:old] = False
         full = np.flatnonzero(many)
         none = pa.nulls(len(full), pa.int64())
-        yield pa.RecordBatch.from_arrays([pa.array(x["shingle"][full]), pa.array(x["id"][full]), none, pa.array(x["n"][full]), none, none], schema=schema)
+        yield pa.RecordBatch.from_arrays([pa.array(x["shingle"][full]), pa.array(x["id"][full]), none, pa.array(x["n"][full]), none, none, pa.array(x["left"][full])], schema=schema)
         crowded = bool(long[-1])
         if not (goes_on and len(opens) == 1):
             pivot = {c: x[c][opens[-1]] for c in names}
@@ -230,7 +236,8 @@ def near_copy_classes(docs: DataFrame) -> DataFrame:
 
     leaders = members.where("id = leader").select(F.col("id").alias("doc_id"))
     prefixes = some.join(leaders, "doc_id", "left_semi").dropDuplicates(["doc_id", "group_key"])
-    postings = prefixes.select(F.explode("prefix").alias("shingle"), F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"))
+    postings = prefixes.select(F.posexplode("prefix").alias("at", "shingle"), F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"))
+    postings = postings.select("shingle", "id", "n", (F.col("n") - F.col("at")).alias("left"))
     met = kept(postings.repartition("shingle").sortWithinPartitions("shingle", "id").mapInArrow(meetings, MEETINGS), "meetings")
     group_pairs = met.where("b IS NOT NULL").groupBy("a", "b", "n_a", "n_b").agg(F.sum("common").alias("common"))
     likely = may_link(F.col("n_a"), F.col("n_b"), F.col("common"))
@@ -258,34 +265,33 @@ def joined(found: DataFrame, links: DataFrame) -> DataFrame:
 def still_apart(met: DataFrame, group_pairs: DataFrame, members: DataFrame, found: DataFrame) -> DataFrame:
     """Pairs of classes that may be similar, weren't compared, and lie in different components so far.
 
-    Under each crowded shingle the classes outside its largest component are compared with all others, so the
-    shingles that two classes of different components share are all counted.  Groups of several classes were
-    compared by their leaders alone; their other classes are compared where the groups may be similar.
+    Under each crowded shingle the classes outside its largest component are compared with all others, where
+    it can be the first shingle that the two share.  Pairs whose first one isn't crowded have met, but not under
+    all they share: they get the benefit of every crowded shingle that both may have.  Groups of several classes
+    were compared by their leaders alone; now each of their classes is compared.
     """
     placed = members.join(found.toDF("id", "root"), "id", "left").select("id", "leader", "classes", F.coalesce("root", "id").alias("root"))
     placed = kept(placed, "placed")
-    crowded = met.where("b IS NULL").select("shingle", F.col("a").alias("id"), F.col("n_a").alias("n")).join(placed.select("id", "root"), "id")
+    crowded = met.where("b IS NULL").select("shingle", F.col("a").alias("leader"), F.col("n_a").alias("n"), "left")
+    crowded = crowded.join(placed.select("leader", "id", "root"), "leader").drop("leader")
     sizes = crowded.groupBy("shingle", "root").count()
     mixed = sizes.groupBy("shingle").agg(F.max(F.struct("count", "root"))["root"].alias("largest"), F.count("*").alias("roots")).where("roots > 1")
     shelves = kept(crowded.join(mixed.select("shingle", "largest"), "shingle"), "shelves")
     x, y = shelves.where("root <> largest").alias("x"), shelves.alias("y")
     apart = (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.root") != F.col("y.root")) & sizes_fit(F.col("x.n"), F.col("y.n"))
+    first = early(F.col("x.n"), F.col("x.left"), F.col("y.n"), F.col("y.left"))
     once = (F.col("y.root") == F.col("y.largest")) | (F.col("x.id") < F.col("y.id"))
-    low, high = F.least(F.struct("x.id", "x.n"), F.struct("y.id", "y.n")), F.greatest(F.struct("x.id", "x.n"), F.struct("y.id", "y.n"))
-    met_there = x.join(y, apart & once).select(low.alias("low"), high.alias("high")).groupBy("low", "high").agg(F.count("*").alias("common"))
-    # Pairs counted under short runs add to these; where a crowded run counted its neighbours too, the sum is only too high.
-    both = met_there.select(F.col("low.id").alias("a"), F.col("high.id").alias("b"), F.col("low.n").alias("n_a"), F.col("high.n").alias("n_b"), "common")
-    total = both.union(group_pairs.select(both.columns).join(both.select("a", "b"), ["a", "b"], "left_semi").select(both.columns))
-    total = total.groupBy("a", "b", "n_a", "n_b").agg(F.sum("common").alias("common"))
-    total = kept(total, "apart")
+    met_there = x.join(y, apart & first & once).select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b"))
 
-    likely = may_link(F.col("n_a"), F.col("n_b"), F.col("common"))
-    near = group_pairs.union(total).where(likely).select("a", "b").distinct()
+    more = met.where("b IS NULL").groupBy(F.col("a").alias("id")).agg(F.count("*").alias("more"))
+    both = group_pairs.join(more.toDF("a", "more_a"), "a").join(more.toDF("b", "more_b"), "b")
+    likely = may_link(F.col("n_a"), F.col("n_b"), F.col("common") + F.least("more_a", "more_b"))
+    compared = group_pairs.where(may_link(F.col("n_a"), F.col("n_b"), F.col("common"))).select("a", "b")
+    near = both.where(likely).select("a", "b").union(compared).distinct()
     several = placed.where("classes > 1").select(F.col("leader").alias("a"), F.col("leader").alias("b")).distinct()
     one, other = (placed.select(F.col("leader").alias(c), F.col("id").alias(f"id_{c}"), F.col("root").alias(f"root_{c}")) for c in "ab")
     pairs = near.union(several).join(one, "a").join(other, "b").where("root_a <> root_b")
-    pairs = pairs.select(F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b"))
-    compared = group_pairs.where(likely).select("a", "b")
+    pairs = met_there.union(pairs.select(F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b")))
     return pairs.join(compared, ["a", "b"], "left_anti")
 
 

@@ -29,18 +29,23 @@ DAYS = [(f.name, float(f.name[len("day_"):].replace("_", "."))) for f in _READIN
 
 
 def day_header(text: Column) -> Column:
-    """Header text to column name: a number within tolerance of a reading day gives its ``day_`` column."""
+    """Header text to column name: a number within tolerance of a reading day gives its ``day_`` column.
+
+    Any other number is a reading day that the table has no column for; it stops the job, since its
+    readings would be lost.
+    """
     x = text.try_cast("double")
     named = reduce(
         lambda acc, nd: acc.when(F.abs(x - F.lit(nd[1])) <= F.lit(DAY_TOLERANCE), F.lit(nd[0])),
         DAYS[1:],
         F.when(F.abs(x - F.lit(DAYS[0][1])) <= F.lit(DAY_TOLERANCE), F.lit(DAYS[0][0])),
     )
-    return F.coalesce(named, text)
+    unknown = F.raise_error(F.concat(F.lit("CO2 sheet: no column for readings of day "), text)).cast("string")
+    return F.when(named.isNotNull(), named).when(x.isNotNull(), unknown).otherwise(text)
 
 
 def _group_of_file() -> Column:
-    return F.regexp_replace(F.col("file"), r"\.xlsx$", "")
+    return F.regexp_extract(F.col("file"), r"([^/]*?)(\.xlsx)?$", 1)
 
 
 def read_incubation_workbooks(

@@ -4,14 +4,13 @@ Lab sheets are joined on sample keys (``unique_ID`` or ``(pedon_ID, horizon)``).
 Large-to-large joins are plain equi-joins and left to Catalyst and adaptive
 execution (sort-merge, with skew splitting).  Joins to a *lookup* table (one
 row per incubation group, per panel, per box-plot group) use ``join_small``:
-the lookup side is materialised once in the shared checkpoint folder, its row
-count is checked, and it is broadcast only under a row limit.  Beyond the
-limit the big side is salted so a hot key is spread over many tasks instead of
-landing in one.
+the lookup side is written once to the shared folder, and Spark chooses the
+join by its size in bytes.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -19,45 +18,21 @@ from pyspark.sql import functions as F
 
 from loam.sources.storage import shared_dir
 
-# Largest lookup table (rows) that is broadcast to every executor.
-BROADCAST_ROW_LIMIT = 1_000_000
-# Number of salt buckets a hot key is spread over when the lookup side is too big.
-SALT_BUCKETS = 64
-
 
 def _keys(on: str | Sequence[str]) -> list[str]:
     return [on] if isinstance(on, str) else list(on)
 
 
-def join_small(
-    big: DataFrame,
-    small: DataFrame,
-    on: str | Sequence[str],
-    how: str = "left",
-    max_rows: int | None = None,
-    salt_buckets: int = SALT_BUCKETS,
-) -> DataFrame:
-    """Join ``big`` to a lookup table ``small`` whose size is checked before broadcasting.
-
-    ``small`` is checkpointed (reliably, into the shared checkpoint folder) so
-    it is computed once; then its row count decides the strategy.  Under
-    ``max_rows`` (default ``BROADCAST_ROW_LIMIT``) it is broadcast.  Otherwise each ``big`` row gets a salt from a
-    hash of its own values (deterministic, so a recomputed task yields the same
-    rows) and ``small`` is replicated once per salt value, so no key, however
-    hot, is handled by a single task.
+def join_small(big: DataFrame, small: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
+    """Join ``big`` to a lookup table ``small`` that is computed once.
+
+    ``small`` is written to the shared folder, so Spark knows its size in bytes: it is broadcast
+    within ``spark.sql.autoBroadcastJoinThreshold``, and joined by a shuffle with skewed keys split beyond it.
     """
-    keys = _keys(on)
-    shared_dir(small.sparkSession)
-    small = small.checkpoint(eager=True)
-    n = small.count()
-    if n <= (BROADCAST_ROW_LIMIT if max_rows is None else max_rows):
-        return big.join(F.broadcast(small), keys, how)
-    salt = "__salt"
-    salted_big = big.withColumn(
-        salt, F.pmod(F.xxhash64(*[big[c] for c in big.columns]), F.lit(salt_buckets))
-    )
-    salted_small = small.withColumn(salt, F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
-    return salted_big.join(salted_small, keys + [salt], how).drop(salt)
+    spark = small.sparkSession
+    path = f"{shared_dir(spark)}/lookups/{uuid.uuid4().hex}"
+    small.write.parquet(path)
+    return big.join(spark.read.schema(small.schema).parquet(path), _keys(on), how)
 
 
 def left_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], null_safe: bool = False) -> DataFrame:

@@ -140,29 +140,31 @@ def parse_export(name: str, text: str) -> list[tuple[str, str, int, str, str | N
 
 def _decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
-        rows: list[tuple] = []
         for path, content in zip(pdf["path"], pdf["content"]):
             raw = bytes(content)
             try:
                 text = raw.decode("utf-8")
             except UnicodeDecodeError:
                 text = raw.decode("latin-1")
-            rows.extend(parse_export(path.rsplit("/", 1)[-1], text))
-        yield pd.DataFrame(rows, columns=[f.name for f in CELL_SCHEMA.fields])
+            rows = parse_export(path.rsplit("/", 1)[-1], text)
+            yield pd.DataFrame(rows, columns=[f.name for f in CELL_SCHEMA.fields]).assign(path=path)
 
 
 def read_export_cells(spark: SparkSession, path: str, glob: str = "*.txt") -> DataFrame:
-    """All cells of the exports under ``path`` (files matching ``glob``, searched recursively)."""
+    """All cells of the exports under ``path`` (files matching ``glob``, searched recursively).
+
+    Column ``path`` tells exports of one name in several folders apart.
+    """
     files = (
         spark.read.format("binaryFile").option("pathGlobFilter", glob).option("recursiveFileLookup", "true")
         .load(path).select("path", "content")
     )
-    return files.mapInPandas(_decode, CELL_SCHEMA)
+    return files.mapInPandas(_decode, T.StructType([*CELL_SCHEMA.fields, T.StructField("path", T.StringType())]))
 
 
 def _typed(cells: DataFrame, layout: str, columns: list[tuple[str, str, T.DataType]]) -> DataFrame:
     data = cells.filter(F.col("layout") == F.lit(layout))
-    wide = data.groupBy("run_file", "line_no").agg(
+    wide = data.groupBy("path", "run_file", "line_no").agg(
         *[F.max(F.when(F.col("column") == F.lit(src), F.col("value"))).alias(dst) for src, dst, _ in columns]
     )
     out = []

@@ -120,8 +120,13 @@ def sheet_path(base: str, name: str) -> str:
 
 
 def read_raw(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """Sheet ``name`` with its declared schema and no cleaning."""
-    return spark.read.schema(SCHEMAS[name]).parquet(sheet_path(base, name))
+    """Sheet ``name`` with its declared schema and no cleaning; a missing column is an error, not NULL."""
+    path = sheet_path(base, name)
+    there = {c.lower() for c in spark.read.parquet(path).columns}
+    missing = [c for c in SCHEMAS[name].fieldNames() if c.lower() not in there]
+    if missing:
+        raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
 def clean_sheet(df: DataFrame, name: str) -> DataFrame:

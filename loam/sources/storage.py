@@ -3,12 +3,16 @@
 Outputs go under a root folder that every executor can reach.  The root is, in
 order: an explicit argument, the session setting ``loam.output.dir``, or a
 ``loam`` folder inside the cluster's ``spark.checkpoint.dir``.  Each write
-replaces its table whole, so rerunning a job never mixes old and new rows.
+makes a new version of its table, so a rerun leaves results alone that still
+read an earlier one, and a job that fails midway leaves the last good version
+in place.  Old versions stay until whoever runs the jobs removes them.
 """
 
 from __future__ import annotations
 
 import tempfile
+import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,23 +69,34 @@ def cluster_for_write(df: DataFrame, partition_by: list[str], writers: int | Non
     return df.repartition(*cols, spread)
 
 
-def write_stage(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Store a derived table as Parquet, replacing any previous version whole."""
+def write_stage(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
+    """Store a derived table as Parquet in a new version folder under ``path``, and return that folder."""
+    version = f"{path}/v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
     if partition_by:
-        cluster_for_write(df, partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+        cluster_for_write(df, partition_by).write.partitionBy(*partition_by).parquet(version)
     else:
-        df.write.mode("overwrite").parquet(path)
+        df.write.parquet(version)
+    return version
+
+
+def latest_version(spark: SparkSession, path: str) -> str:
+    """Folder of the newest version under ``path`` whose write was completed."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/v*/_SUCCESS")
+    done = folder.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(folder)
+    if not done:
+        raise FileNotFoundError(f"No stored table under {path}")
+    return max(str(s.getPath().getParent().toString()) for s in done)
 
 
 def read_stage(spark: SparkSession, path: str) -> DataFrame:
-    """Load a stored table."""
-    return spark.read.parquet(path)
+    """Load the newest complete version of a stored table."""
+    return spark.read.parquet(latest_version(spark, path))
 
 
 def store(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` and return the stored copy, which cuts the lineage at that point."""
-    write_stage(df, path, partition_by)
+    version = write_stage(df, path, partition_by)
     # Read back with the written schema, so partition columns keep their type (a group named
     # "007" stays text) and no file footers need to be inferred.
-    stored = df.sparkSession.read.schema(df.schema).parquet(path)
+    stored = df.sparkSession.read.schema(df.schema).parquet(version)
     return stored.select(*df.columns)

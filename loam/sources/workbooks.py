@@ -129,7 +129,10 @@ def read_workbook_cells(
     spark: SparkSession, path: str, sheet: str | int | None = None, cell_range: str | None = None,
     glob: str = "*.xlsx",
 ) -> DataFrame:
-    """Cells of the chosen sheet and range of every workbook under ``path``."""
+    """Cells of the chosen sheet and range of every workbook under ``path``.
+
+    ``file`` is the workbook's full path, so workbooks of one name in several folders stay apart.
+    """
     files = (
         spark.read.format("binaryFile").option("pathGlobFilter", glob).option("recursiveFileLookup", "true")
         .load(path).select("path", "content")
@@ -137,10 +140,9 @@ def read_workbook_cells(
 
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            rows: list[tuple] = []
             for p, content in zip(pdf["path"], pdf["content"]):
-                rows.extend(workbook_cells(p.rsplit("/", 1)[-1], bytes(content), sheet, cell_range))
-            yield pd.DataFrame(rows, columns=[f.name for f in CELL_SCHEMA.fields])
+                rows = workbook_cells(p, bytes(content), sheet, cell_range)
+                yield pd.DataFrame(rows, columns=[f.name for f in CELL_SCHEMA.fields])
 
     return files.mapInPandas(decode, CELL_SCHEMA)
 

@@ -28,12 +28,17 @@ def type7(values, p):
     return v[lo] + (h - lo) * (v[hi] - v[lo])
 
 
-def test_join_small_broadcast_and_salted_paths_agree(spark):
+def test_join_small_with_and_without_broadcast(spark):
     big = spark.createDataFrame([(k % 3 if k % 7 else None, k) for k in range(200)], "g int, v int")
     small = spark.createDataFrame([(0, "zero"), (1, "one"), (2, "two")], "g int, name string")
     plain = rows(big.join(small, "g", "left"))
     assert rows(join_small(big, small, "g", "left")) == plain
-    assert rows(join_small(big, small, "g", "left", max_rows=0, salt_buckets=5)) == plain
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert rows(join_small(big, small, "g", "left")) == plain
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
 
 
 def test_backfill_keeps_left_and_adds_no_keys(spark):

@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loam.llm.graph import components
-from loam.llm.store import kept
+from loam.llm.store import kept, kept_by
 from loam.llm.words import blocks, byte_rules, sequence_hashes, window_starts
 
 # Ship this module's code with each task, so executors need not have the package installed.
@@ -228,8 +228,11 @@ def near_copy_classes(docs: DataFrame) -> DataFrame:
     and a NULL doc_id is never the one that names a component if there is another.
     """
     common = common_shingles(docs)
-    rows = kept(docs.select("doc_id", F.arrow_udf(signatures(common), SIGNATURE)(F.col("text")).alias("s")).select("doc_id", "s.*"), "signatures")
-    some = rows.where("n_shingles > 0 AND doc_id IS NOT NULL")
+    signed = lambda part: part.withColumn("s", F.arrow_udf(signatures(common), SIGNATURE)(F.col("text"))).select("doc_id", "text", "s.*")
+    texts = docs.select("doc_id", "text")
+    known = kept_by(texts.where("doc_id IS NOT NULL"), "texts", "doc_id", signed)
+    unnamed = kept(signed(texts.where("doc_id IS NULL")).drop("text"), "unnamed")
+    some = known.where("n_shingles > 0")
     classes = kept(some.groupBy("n_shingles", "set_key", "group_key").agg(F.min("doc_id").alias("id")), "classes")
     groups = classes.groupBy("n_shingles", "group_key").agg(F.min("id").alias("leader"), F.count("*").alias("classes"))
     members = kept(classes.join(groups, ["n_shingles", "group_key"]).select("id", "leader", "classes"), "members")
@@ -243,13 +246,14 @@ def near_copy_classes(docs: DataFrame) -> DataFrame:
     likely = may_link(F.col("n_a"), F.col("n_b"), F.col("common"))
 
     inside = members.where("id <> leader").select(F.col("leader").alias("a"), F.col("id").alias("b"))
-    links = verified(group_pairs.where(likely).select("a", "b").union(inside), docs)
+    links = verified(group_pairs.where(likely).select("a", "b").union(inside), known)
     found = kept(components(links), "components")
-    found = joined(found, verified(still_apart(met, group_pairs, members, found), docs))
+    found = joined(found, verified(still_apart(met, group_pairs, members, found), known))
     smallest = found.groupBy("root").agg(F.min("node").alias("component_id"))
     named = found.join(smallest, "root").select(F.col("node").alias("id"), "component_id")
     by_class = classes.join(named, "id", "left").select("n_shingles", "set_key", F.coalesce("component_id", "id").alias("component_id"))
-    return rows.select("doc_id", "n_shingles", "set_key").join(by_class, ["n_shingles", "set_key"], "left").select(
+    rows = known.select("doc_id", "n_shingles", "set_key").union(unnamed.select("doc_id", "n_shingles", "set_key"))
+    return rows.join(by_class, ["n_shingles", "set_key"], "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
     )
 

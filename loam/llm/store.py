@@ -8,6 +8,7 @@ not a recomputation, and a rerun never touches what an earlier result still read
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,6 +27,22 @@ def kept(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def kept_by(df: DataFrame, name: str, key: str, more: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Write ``df`` in buckets of ``key`` and return the written copy: joins on ``key`` don't shuffle it.
+
+    ``more`` adds columns after the shuffle, so they aren't part of it.  There are as many buckets as shuffle
+    partitions.  Rows whose key is NULL would all share one, so leave them out.  Spark knows buckets from its
+    catalog alone; the entry made for that goes at once, the files stay.
+    """
+    spark = df.sparkSession
+    path, table = new_path(spark, name), f"kept_{uuid.uuid4().hex}"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    more(df.repartition(buckets, key)).write.bucketBy(buckets, key).option("path", path).format("parquet").saveAsTable(table)
+    copy = spark.table(table)
+    spark.sql(f"DROP TABLE {table}")
+    return copy
+
+
 def free_name(df: DataFrame, name: str) -> str:
     """``name``, with underscores added until no column of ``df`` has it (case aside)."""
     taken = {c.lower() for c in df.columns}

@@ -34,8 +34,9 @@ WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 
 SEQUENCE_TOKENS = 1024
 END_TOKEN = 2
-#: Pieces numbered by one task at a time.
+#: Pieces numbered by one task at a time, without and with their ids.
 NUMBERED_AT_ONCE = 100_000
+NUMBERED_WITH_IDS = 10_000
 
 
 def read_encoder(path: str):
@@ -154,7 +155,7 @@ def numbered(pieces: DataFrame, total: int) -> DataFrame:
     sorts more than a bounded part of it.
     """
     order = [c for c in pieces.columns if c != "ids"]
-    buckets = total // NUMBERED_AT_ONCE + 1
+    buckets = total // (NUMBERED_WITH_IDS if "ids" in pieces.columns else NUMBERED_AT_ONCE) + 1
     split = pieces.withColumn("bucket", F.pmod(F.xxhash64(*order), F.lit(buckets)))
     before = Window.partitionBy("length").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     sizes = split.groupBy("length", "bucket").count()
@@ -172,12 +173,13 @@ def pack(pieces: DataFrame, size: int = SEQUENCE_TOKENS) -> DataFrame:
     return placed.select(*pieces.columns, "slot.sequence_id", "slot.offset")
 
 
-def pack_documents(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
-    """Pieces of all documents with their places; the ids themselves are left to ``token_pieces``."""
+def pack_documents(docs: DataFrame, tokenizer: str | None = None, with_ids: bool = True) -> DataFrame:
+    """Pieces of all documents with their places and, unless told otherwise, their token ids."""
     path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    return pack(token_pieces(docs, path, with_ids=False).drop("ids"))
+    pieces = token_pieces(docs, path, with_ids=with_ids)
+    return pack(pieces if with_ids else pieces.drop("ids"))
 
 
 def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All documents packed into sequences of 1024 tokens."""
-    return pack_documents(spark.read.parquet(f"{sf_dir}/documents.parquet"))
+    """Where all documents go in sequences of 1024 tokens; the ids themselves are left to ``token_pieces``."""
+    return pack_documents(spark.read.parquet(f"{sf_dir}/documents.parquet"), with_ids=False)

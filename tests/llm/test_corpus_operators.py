@@ -9,6 +9,7 @@ import hashlib
 import os
 import random
 import re
+import zlib
 from collections import Counter
 from itertools import combinations
 
@@ -16,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+import corpus_pipeline
 from loam.llm import contamination, copies, language, near_copies, packing, quality, repeats, secrets, token_counts, toxicity
 
 SCHEMA = "doc_id long, text string, lang string, copies string, rank int"
@@ -158,6 +160,13 @@ def test_packing_places_every_token_once(docs, rows):
         assert one.offset.tolist() == (one.length.cumsum() - one.length).tolist() and one.length.sum() <= 1024
 
 
+def test_packed_corpus_holds_its_tokens(spark, docs, rows):
+    out = corpus_pipeline.packed(spark, docs, "").toPandas()
+    assert (out.ids.map(len) == 4 * out.length).all()
+    assert (out.ids.map(zlib.crc32) == out.ids_crc32).all()
+    assert (out.piece == 0).sum() == len(rows)
+
+
 def test_best_fit_is_tight():
     counts = {1024: 3, 700: 5, 324: 5, 512: 4, 1: 7}
     plan = packing.best_fit(counts)

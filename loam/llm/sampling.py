@@ -26,4 +26,5 @@ def sampled_texts(docs: DataFrame, labels: DataFrame, rows: int) -> pa.Table:
     share = F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1_000_000)) < int(1_000_000 * min(1.0, rows / max(total, 1)))
     # The sampled ids are bounded by ``rows``, so they can go to every task.
     chosen = docs.join(F.broadcast(labels.where(share)), "doc_id")
-    return chosen.select("doc_id", "text", "label").toArrow().sort_by("doc_id")
+    mixed = chosen.select("doc_id", "text", "label", F.xxhash64("doc_id", "text", F.lit("order")).alias("at"))
+    return mixed.toArrow().sort_by("at").drop_columns("at")

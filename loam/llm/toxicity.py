@@ -136,12 +136,22 @@ def calibrated(margin: np.ndarray, label: np.ndarray) -> float:
     return float((margin[order[best]] + after) / 2)
 
 
+def split(texts: list[str], label: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of the rows to learn from and to calibrate on; both get some of each class that has two unlike texts."""
+    learn, check = [], []
+    for kind in (0, 1):
+        rows = np.flatnonzero(label == kind)
+        own = rows[unlike([texts[i] for i in rows])]
+        kept_back = int(np.ceil(len(own) * CALIBRATION_SHARE)) if len(own) > 1 else 0
+        learn.append(own[: len(own) - kept_back])
+        check.append(own[len(own) - kept_back :])
+    return np.sort(np.concatenate(learn)), np.sort(np.concatenate(check))
+
+
 def train(sample: pa.Table) -> Model:
-    """Model from a table of text and label (1: toxic); without labels of both kinds every score is 0."""
+    """Model from a table of text and label (1: toxic); without two unlike texts of each kind every score is 0."""
     texts, label = sample["text"].to_pylist(), sample["label"].to_numpy().astype(np.int64)
-    own = np.array(unlike(texts), np.int64)
-    cut = int(len(own) * (1 - CALIBRATION_SHARE))
-    learn, check = own[:cut], own[cut:]
+    learn, check = split(texts, label)
     if not 0 < label[learn].sum() < len(learn) or not 0 < label[check].sum() < len(check):
         return Model(b"", b"", np.zeros(0))
     ordinary, toxic = train_dictionaries([texts[i] for i in learn], label[learn])

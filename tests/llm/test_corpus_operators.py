@@ -18,7 +18,7 @@ import pyarrow as pa
 import pytest
 
 import corpus_pipeline
-from loam.llm import contamination, copies, language, near_copies, packing, quality, repeats, secrets, token_counts, toxicity
+from loam.llm import contamination, copies, language, near_copies, packing, quality, repeats, sampling, secrets, token_counts, toxicity
 
 SCHEMA = "doc_id long, text string, lang string, copies string, rank int"
 LETTERS = "abcdefghij"
@@ -227,6 +227,24 @@ def test_toxicity_learns_marked_words():
     assert len(toxicity.train(pa.table({"text": ["a"], "label": [0]})).weights) == 0
 
 
+def test_toxicity_learns_whatever_the_order():
+    # Made-up insults; all texts that hold them come first.
+    texts = [" ".join(prose(i, 60) + (["grobnik", "slurvish"] if i <= 40 else []) + prose(-i, 20)) for i in range(1, 400)]
+    model = toxicity.train(pa.table({"text": texts, "label": [int(i <= 40) for i in range(1, 400)]}))
+    assert len(model.weights)
+    fresh = toxicity.measures(model.ordinary, model.toxic)([" ".join(prose(9001, 80)), " ".join(prose(9002, 80)) + " grobnik slurvish x"])
+    margin = fresh @ model.weights
+    assert margin[0] < np.log(0.7 / 0.3) < margin[1]
+    learn, check = toxicity.split(["one toxic text", "another such line", "plain words here", "some more of them"], np.array([1, 1, 0, 0]))
+    assert (learn.tolist(), check.tolist()) == ([0, 2], [1, 3])
+
+
+def test_samples_are_in_random_order(spark):
+    frame = spark.range(200).selectExpr("id AS doc_id", "concat('text ', id) AS text", "0 AS label")
+    ids = sampling.sampled_texts(frame.select("doc_id", "text"), frame.select("doc_id", "label"), 1000)["doc_id"].to_pylist()
+    assert sorted(ids) == list(range(200)) and 60 < np.mean(ids[:100]) < 140
+
+
 def test_odd_rows_and_empty_tables(spark, docs, rows):
     """NULL, blank and repeated rows get a result from every column operator; empty tables give empty results."""
     empty = docs.where("false")

@@ -7,6 +7,8 @@ current rules, adds them to it, and joins the findings back to all paths that ho
 
 from __future__ import annotations
 
+import hashlib
+import json
 import re
 import sys
 from collections.abc import Callable
@@ -38,7 +40,6 @@ RULES = (
     Rule("access", r"AKIA[A-Z0-9]+", 0, 20),
     Rule("hex", r"[0-9a-f]{24,}", 0, 24),
 )
-RULES_VERSION = "1"
 
 FINDINGS = "array<struct<kind:string,start:int,end:int>>"
 
@@ -63,6 +64,11 @@ def scan(rules: tuple[Rule, ...] = RULES) -> Callable[[pa.Array], pa.Array]:
     return run
 
 
+def rules_version(rules: tuple[Rule, ...]) -> str:
+    """Name of these rules in a ledger: a hash, so changed rules never take the findings of others for theirs."""
+    return hashlib.sha256(json.dumps(rules).encode()).hexdigest()
+
+
 def read_ledger(spark: SparkSession, ledger: str, version: str) -> DataFrame:
     """Contents already scanned by this version of the rules; none if there is no ledger yet."""
     schema = f"blob string, rules string, findings {FINDINGS}"
@@ -74,28 +80,26 @@ def read_ledger(spark: SparkSession, ledger: str, version: str) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
-def scan_versions(
-    versions: DataFrame, path: str, text: str, ledger: str, rules: tuple[Rule, ...] = RULES, rules_version: str = RULES_VERSION
-) -> DataFrame:
+def scan_versions(versions: DataFrame, path: str, text: str, ledger: str, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """Every row's ``path`` with the content it holds (``blob``) and the secrets in it (``findings``).
 
     Spans count code points, ``end`` is exclusive.  NULL texts count as empty; repeated rows and
     NULL paths come back as they are.  Contents new to the ledger are scanned once each and added.
     """
-    spark = versions.sparkSession
+    spark, version = versions.sparkSession, rules_version(rules)
     rows = versions.select(F.col(path).alias("path"), F.coalesce(F.col(text), F.lit("")).alias("text")).withColumn("blob", F.sha2("text", 256))
     unseen = (
         rows.select("path", "blob")
-        .join(read_ledger(spark, ledger, rules_version).select("blob"), "blob", "left_anti")
+        .join(read_ledger(spark, ledger, version).select("blob"), "blob", "left_anti")
         .groupBy("blob")
         .agg(F.min("path").alias("path"))
     )
     first = rows.alias("r").join(
         unseen.alias("u"), (F.col("r.path").eqNullSafe(F.col("u.path"))) & (F.col("r.blob") == F.col("u.blob")), "left_semi"
     )
-    found = first.select("blob", F.lit(rules_version).alias("rules"), F.arrow_udf(scan(rules), FINDINGS)(F.col("text")).alias("findings"))
+    found = first.select("blob", F.lit(version).alias("rules"), F.arrow_udf(scan(rules), FINDINGS)(F.col("text")).alias("findings"))
     found.dropDuplicates(["blob"]).write.mode("append").parquet(ledger)
-    known = read_ledger(spark, ledger, rules_version).select("blob", "findings")
+    known = read_ledger(spark, ledger, version).select("blob", "findings")
     return rows.select("path", "blob").join(known, "blob").select(F.col("path").alias(path), "blob", "findings")
 
 

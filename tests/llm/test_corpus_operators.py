@@ -207,6 +207,17 @@ def test_secrets_are_scanned_once_per_content(spark, tmp_path, monkeypatch):
     assert spark.read.parquet(ledger).count() == 6
 
 
+def test_other_rules_scan_known_contents_again(spark, tmp_path):
+    # A made-up credential.
+    frame = spark.createDataFrame([(1, "token = abcdef12 pin 1234")], "path long, text string")
+    pins = (secrets.Rule("pin", "pin ([0-9]+)", 1, 4),)
+    kinds = [
+        [x["kind"] for x in secrets.scan_versions(frame, "path", "text", str(tmp_path / "ledger"), rules).first()["findings"]]
+        for rules in (secrets.RULES, pins, secrets.RULES)
+    ]
+    assert kinds == [["assign"], ["pin"], ["assign"]]
+
+
 def test_classifiers_on_held_out_rows(spark, medium):
     labels = {r["doc_id"]: r for r in spark.read.parquet(f"{medium}/labels.parquet").collect()}
     langs = {r["doc_id"]: r["lang"] for r in spark.read.parquet(f"{medium}/documents.parquet").collect()}

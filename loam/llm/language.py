@@ -160,7 +160,7 @@ def document_language(spark: SparkSession, sf_dir: str) -> DataFrame:
     held_out = in_fold(F.col("doc_id"), 3, 1)
     known = docs.where(F.col("lang").isNotNull() & F.col("doc_id").isNotNull() & ~held_out)
     labels = known.groupBy("doc_id").agg(F.min("lang").alias("label"))
-    model = train(sampled_texts(docs.select("doc_id", "text"), labels, TRAINING_ROWS), inverse_document_frequency(docs, "text"))
+    model = train(sampled_texts(docs.select("doc_id", "text"), labels, TRAINING_ROWS), inverse_document_frequency(known, "text"))
     return docs.select("doc_id", held_out.alias("held_out"), language(model).alias("found")).select(
         "doc_id", "held_out", "found.lang_pred", "found.score"
     )

@@ -47,29 +47,32 @@ def spread(sizes: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
 
 def closest_subset(sizes: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
     """Documents to take of each size so that their sum is as close to ``budget`` as any subset's (the lower of two)."""
-    taken = np.zeros(len(sizes), np.int64)
-    there = counts > 0
-    if budget <= 0 or not there.any():
+    taken, left = np.zeros(len(sizes), np.int64), counts.copy()
+    if budget <= 0 or not left.any():
         return taken
-    # A sum above the budget can only be closest if it lacks less than the shortest document.
-    top = budget + int(sizes[there].min())
+    # No document at all misses the budget by itself, so the closest sum is below twice that.
+    top = min(2 * budget, budget + int(sizes[left > 0].max()))
     reached, by = np.zeros(top + 1, bool), np.full(top + 1, -1, np.int32)
     reached[0] = True
-    steps = []
-    for i in np.argsort(-sizes):
-        left, several = min(int(counts[i]), top // int(sizes[i])), 1
-        while left and not reached[budget]:
-            several = min(several, left)
-            weight = several * int(sizes[i])
+    steps, several, longest_first = [], 1, np.argsort(-sizes)
+    np.minimum(left, top // sizes, out=left)
+    # One document of each size first, then two more, four more and so on: few are alike in the sum found.
+    while left.any() and not reached[budget]:
+        for i in longest_first[left[longest_first] > 0]:
+            n = min(several, int(left[i]))
+            weight = n * int(sizes[i])
             new = np.flatnonzero(reached[:-weight] & ~reached[weight:]) + weight
             reached[new], by[new] = True, len(steps)
-            steps.append((i, several, weight))
-            left, several = left - several, several * 2
+            steps.append((i, n, weight))
+            left[i] -= n
+            if reached[budget]:
+                break
+        several *= 2
     sums = np.flatnonzero(reached)
     at = int(sums[np.argmin(np.abs(sums - budget))])
     while at:
-        i, several, weight = steps[by[at]]
-        taken[i] += several
+        i, n, weight = steps[by[at]]
+        taken[i] += n
         at -= weight
     return taken
 

@@ -18,10 +18,10 @@ import os
 import sys
 from collections.abc import Callable, Iterator
 from itertools import chain
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import SparkFiles, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,7 +34,7 @@ from loam.llm.words import worker_memo
 # Ship this module's code with each task, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-#: Characters of text, and tokens of one side, handled at once; a longer text is handled alone.
+#: Characters of text handled at once; a longer text is handled alone.
 BLOCK = 1 << 20
 #: Every so many ends are sought from the start of their text, those between from the last of these.
 STRIDE = 16
@@ -44,16 +44,7 @@ LARGE_GROUP = 1 << 12
 FREQUENT_PAIRS = 1 << 20
 
 ALIGNMENT = "struct<a:array<int>,b:array<int>,a_ends:array<int>,b_ends:array<int>>"
-LINKS = "struct<n_a:bigint,n_b:bigint,n_groups:bigint,n_links:bigint,groups_sha256:string,pairs:array<bigint>,times:array<bigint>>"
-
-
-class Vocabularies(NamedTuple):
-    """Both encoders, and the bytes of each of their tokens."""
-
-    encode_a: Callable[[str], list[int]]
-    encode_b: Callable[[list[str]], list[list[int]]]
-    a: list[bytes]
-    b: list[bytes]
+LINKS = "doc_id long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, pairs array<bigint>, times array<bigint>"
 
 
 def piece_bytes(piece: str) -> bytes:
@@ -63,14 +54,25 @@ def piece_bytes(piece: str) -> bytes:
     return piece.replace("▁", " ").encode()
 
 
-def read_vocabularies(a_path: str, b_path: str) -> Vocabularies:
-    """``a_path``: a byte-level rank file; ``b_path``: a word-piece model that puts a space before each text."""
-    import sentencepiece
+class Vocabularies:
+    """Both encoders and their tokens; ``a_path`` is a byte-level rank file, ``b_path`` a word-piece model that puts a space before each text."""
+
+    def __init__(self, a_path: str, b_path: str):
+        import sentencepiece
+
+        self.pieces = sentencepiece.SentencePieceProcessor(model_file=b_path)
+        self.encode_a = read_encoder(a_path).encode_ordinary
+        self.b = [piece_bytes(self.pieces.id_to_piece(i)) for i in range(self.pieces.get_piece_size())]
+        self.a_length, self.b_length = (np.array([len(x) for x in known]) for known in (read_ranks(a_path), self.b))
 
-    pieces = sentencepiece.SentencePieceProcessor(model_file=b_path)
-    known = [piece_bytes(pieces.id_to_piece(i)) for i in range(pieces.get_piece_size())]
-    encode_b = lambda texts: pieces.encode(texts, num_threads=1)
-    return Vocabularies(read_encoder(a_path).encode_ordinary, encode_b, read_ranks(a_path), known)
+    def encode(self, texts: list[str]) -> tuple[list[list[int]], list[list[int]]]:
+        """Ids of every text on both sides; none where the word pieces don't give the text back (byte-level tokens always do)."""
+        a, b = [], self.pieces.encode(texts, num_threads=1)
+        for i, text in enumerate(texts):
+            same = text and (" " + text).encode() == b"".join(map(self.b.__getitem__, b[i]))
+            a.append(self.encode_a(" " + text) if same else [])
+            b[i] = b[i] if same else []
+        return a, b
 
 
 def gallop(ends: np.ndarray, start: np.ndarray, wanted: np.ndarray) -> np.ndarray:
@@ -127,54 +129,33 @@ def runs(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
         lo = hi
 
 
-def starts(lists: list[list[int]]) -> np.ndarray:
-    return np.concatenate([[0], np.cumsum([len(x) for x in lists], dtype=np.int64)])
-
-
-def flat(lists: list[list[int]], n: int) -> np.ndarray:
-    return np.fromiter(chain.from_iterable(lists), np.int32, n)
+def flat(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    """All ids of one side, and where each text's begin."""
+    first = np.cumsum([0, *map(len, lists)])
+    return np.fromiter(chain.from_iterable(lists), np.int32, int(first[-1])), first
 
 
 def align(a_name: str, b_name: str) -> Callable[[pa.Array], pa.Array]:
     """Function from texts to their tokens by both vocabularies and the ranks after which both end."""
 
     def run(texts: pa.Array) -> pa.Array:
-        read = lambda: read_vocabularies(SparkFiles.get(a_name), SparkFiles.get(b_name))
-        known = worker_memo(f"vocabularies {a_name} {b_name}", read)
-        a_length = np.array([len(x) for x in known.a])
-        b_length = np.array([len(x) for x in known.b])
-        values = [x or "" for x in texts.to_pylist()]
-        done = []
-        for lo, hi in runs(np.array([len(x) for x in values], np.int64), BLOCK):
-            a, b = [], []
-            for text, b_ids in zip(values[lo:hi], known.encode_b(values[lo:hi])):
-                whole = (" " + text).encode()
-                a_ids = known.encode_a(" " + text) if text else []
-                # Texts that either side changes, by unknown characters for example, have no tokens.
-                same = text and whole == b"".join(map(known.a.__getitem__, a_ids)) == b"".join(map(known.b.__getitem__, b_ids))
-                a.append(a_ids if same else [])
-                b.append(b_ids if same else [])
-            first_a, first_b = starts(a), starts(b)
-            a_ids, b_ids = flat(a, first_a[-1]), flat(b, first_b[-1])
-            a_at, b_at = joint_ends(np.cumsum(a_length[a_ids]), np.cumsum(b_length[b_ids]), first_a, first_b)
-            cut = np.searchsorted(a_at, first_a)
-            groups = np.diff(cut)
-            a_ends = a_at + 1 - np.repeat(first_a[:-1], groups)
-            b_ends = b_at + 1 - np.repeat(first_b[:-1], groups)
-            columns = [(first_a, a_ids), (first_b, b_ids), (cut, a_ends), (cut, b_ends)]
-            lists = [pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(x, pa.int32())) for at, x in columns]
-            done.append(pa.StructArray.from_arrays(lists, ["a", "b", "a_ends", "b_ends"]))
-        return pa.concat_arrays(done) if done else pa.array([], pa.struct([(n, pa.list_(pa.int32())) for n in ("a", "b", "a_ends", "b_ends")]))
+        known = worker_memo(f"vocabularies {a_name} {b_name}", lambda: Vocabularies(SparkFiles.get(a_name), SparkFiles.get(b_name)))
+        (a, first_a), (b, first_b) = map(flat, known.encode([x or "" for x in texts.to_pylist()]))
+        a_at, b_at = joint_ends(np.cumsum(known.a_length[a]), np.cumsum(known.b_length[b]), first_a, first_b)
+        cut = np.searchsorted(a_at, first_a)
+        groups = np.diff(cut)
+        a_ends = a_at + 1 - np.repeat(first_a[:-1], groups)
+        b_ends = b_at + 1 - np.repeat(first_b[:-1], groups)
+        columns = [(first_a, a), (first_b, b), (cut, a_ends), (cut, b_ends)]
+        lists = [pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(x, pa.int32())) for at, x in columns]
+        return pa.StructArray.from_arrays(lists, ["a", "b", "a_ends", "b_ends"])
 
     return run
 
 
-class Marks(dict):
-    """Text of a token id and the mark after it, by ``3 * id + mark``."""
-
-    def __missing__(self, code: int) -> str:
-        self[code] = text = f"{code // 3}{',|;'[code % 3]}"
-        return text
+def marked_numbers(limit: int) -> np.ndarray:
+    """Text of ``3 * id + mark`` for ids below ``limit``: the id in decimal and a comma, a bar or a semicolon, filled with zero bytes."""
+    return np.array([f"{i}{mark}" for i in range(limit) for mark in ",|;"], "S").reshape(limit * 3, 1).view(np.uint8)
 
 
 def tally(keys: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -218,42 +199,56 @@ def flattened(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return column.flatten().to_numpy().astype(np.int64), at
 
 
-def describe_links(aligned: pa.Array) -> pa.Array:
+def describe_links(aligned: pa.Array) -> pa.StructArray:
     """Counts, a checksum and the linked pairs of alignments."""
     (a, a_at), (b, b_at), (a_ends, at), (b_ends, _) = (flattened(aligned.field(n)) for n in ("a", "b", "a_ends", "b_ends"))
-    marks, sums, n_links, n_pairs, pairs, times = Marks(), [], [], [], [], []
-    for lo, hi in runs(np.diff(a_at) + np.diff(b_at), 2 * BLOCK):
-        ours = slice(at[lo], at[hi])
-        texts = np.repeat(np.arange(hi - lo), np.diff(at[lo : hi + 1]))
-        own_a, own_b = a[a_at[lo] : a_at[hi]], b[b_at[lo] : b_at[hi]]
-        a_cut = np.concatenate([[0], a_ends[ours] + (a_at[lo:hi] - a_at[lo])[texts]])
-        b_cut = np.concatenate([[0], b_ends[ours] + (b_at[lo:hi] - b_at[lo])[texts]])
-        n_a, n_b = np.diff(a_cut), np.diff(b_cut)
-        # Both sides' tokens in the order of the checksum: a group's tokens of one side, then those of the other.
-        codes = np.empty(len(own_a) + len(own_b), np.int64)
-        a_place = np.arange(len(own_a)) + np.repeat(b_cut[:-1], n_a)
-        b_place = np.arange(len(own_b)) + np.repeat(a_cut[1:], n_b)
-        codes[a_place], codes[b_place] = 3 * own_a, 3 * own_b
-        codes[a_place[a_cut[1:] - 1]] += 1
-        codes[b_place[b_cut[1:] - 1]] += 2
-        ends = (a_at + b_at)[lo : hi + 1] - a_at[lo] - b_at[lo]
-        for begin, end in zip(ends[:-1].tolist(), ends[1:].tolist()):
-            told = "".join(map(marks.__getitem__, codes[begin:end].tolist()))[:-1]
-            sums.append(hashlib.sha256(told.encode()).hexdigest() if told else "")
-        text, pair, n = linked(texts, own_a, own_b, a_cut, b_cut)
-        n_pairs.append(np.bincount(text, minlength=hi - lo))
-        n_links.append(np.bincount(texts, n_a * n_b, hi - lo).astype(np.int64))
-        pairs.append(pair)
-        times.append(n)
-    whole = lambda parts: np.concatenate([np.zeros(0, np.int64), *parts])
-    offsets = pa.array(np.concatenate([[0], np.cumsum(whole(n_pairs))]), pa.int32())
+    texts = np.repeat(np.arange(len(aligned)), np.diff(at))
+    a_cut = np.concatenate([[0], a_ends + a_at[texts]])
+    b_cut = np.concatenate([[0], b_ends + b_at[texts]])
+    n_a, n_b = np.diff(a_cut), np.diff(b_cut)
+    # Both sides' tokens in the order of the checksum: a group's tokens of one side, then those of the other.
+    codes = np.empty(len(a) + len(b), np.int64)
+    a_place = np.arange(len(a)) + np.repeat(b_cut[:-1], n_a)
+    b_place = np.arange(len(b)) + np.repeat(a_cut[1:], n_b)
+    codes[a_place], codes[b_place] = 3 * a, 3 * b
+    codes[a_place[a_cut[1:] - 1]] += 1
+    codes[b_place[b_cut[1:] - 1]] += 2
+    limit = 1 << int(codes.max(initial=0) // 3).bit_length()
+    letters = worker_memo(f"numbers below {limit}", lambda: marked_numbers(limit))[codes]
+    ends = np.concatenate([[0], np.cumsum(np.count_nonzero(letters, axis=1))])[a_at + b_at].tolist()
+    told = letters[letters > 0].tobytes()
+    # The mark after a text's last number isn't part of it.
+    sums = [hashlib.sha256(told[begin : end - 1]).hexdigest() if end > begin else "" for begin, end in zip(ends, ends[1:])]
+    text, pairs, times = linked(texts, a, b, a_cut, b_cut)
+    n_links = np.bincount(texts, n_a * n_b, len(aligned)).astype(np.int64)
+    offsets = pa.array(np.searchsorted(text, np.arange(len(aligned) + 1)), pa.int32())
     columns = [
-        *(pa.array(x, pa.int64()) for x in (np.diff(a_at), np.diff(b_at), np.diff(at), whole(n_links))), pa.array(sums, pa.string()),
-        *(pa.ListArray.from_arrays(offsets, pa.array(whole(x), pa.int64())) for x in (pairs, times)),
+        *(pa.array(x, pa.int64()) for x in (np.diff(a_at), np.diff(b_at), np.diff(at), n_links)), pa.array(sums, pa.string()),
+        *(pa.ListArray.from_arrays(offsets, pa.array(x, pa.int64())) for x in (pairs, times)),
     ]
     return pa.StructArray.from_arrays(columns, ["n_a", "n_b", "n_groups", "n_links", "groups_sha256", "pairs", "times"])
 
 
+def find_links(a_name: str, b_name: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Function over batches of doc_id and text that aligns a bounded part of them at a time."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy().astype(np.int64)
+            for lo, hi in runs(sizes, BLOCK):
+                told = describe_links(align(a_name, b_name)(batch["text"].slice(lo, hi - lo)))
+                yield pa.record_batch([batch["doc_id"].slice(lo, hi - lo), *told.flatten()], ["doc_id", *(f.name for f in told.type)])
+
+    return run
+
+
+def shipped(docs: DataFrame, *paths: str) -> list[str]:
+    """Names under which tasks find the files at ``paths``."""
+    for path in paths:
+        docs.sparkSession.sparkContext.addFile(path)
+    return [os.path.basename(x) for x in paths]
+
+
 def aligned_tokens(docs: DataFrame, a_path: str, b_path: str, text: str = "text", out: str = "aligned") -> DataFrame:
     """Add ``out``: ids of both tokenizers' tokens (``a``, ``b``) and, per group, the rank after its last token (``a_ends``, ``b_ends``).
 
@@ -261,9 +256,7 @@ def aligned_tokens(docs: DataFrame, a_path: str, b_path: str, text: str = "text"
     that adds this space itself.  NULL and empty texts, and texts that a tokenizer doesn't give back
     unchanged, have empty lists.
     """
-    for path in (a_path, b_path):
-        docs.sparkSession.sparkContext.addFile(path)
-    return docs.withColumn(out, F.arrow_udf(align(os.path.basename(a_path), os.path.basename(b_path)), ALIGNMENT)(F.col(text)))
+    return docs.withColumn(out, F.arrow_udf(align(*shipped(docs, a_path, b_path)), ALIGNMENT)(F.col(text)))
 
 
 def pair_counts(links: DataFrame) -> DataFrame:
@@ -315,9 +308,9 @@ def link_scores(docs: DataFrame, a_path: str, b_path: str, doc_id: str = "doc_id
     ``n_best`` links are of pairs that no other pair of the same first token outnumbers, ``count_sum`` adds up the number of documents
     that hold the pair of each link.  The rows of repeated ids count as documents of their own.
     """
-    told = F.arrow_udf(describe_links, LINKS)(F.col("aligned"))
-    aligned = aligned_tokens(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")), a_path, b_path)
-    links = kept(aligned.select("doc_id", F.monotonically_increasing_id().alias("row"), told.alias("l")).select("doc_id", "row", "l.*"), "links")
+    texts = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
+    found = texts.mapInArrow(find_links(*shipped(texts, a_path, b_path)), LINKS)
+    links = kept(found.withColumn("row", F.monotonically_increasing_id()), "links")
     counts = kept(pair_counts(links), "pairs")
     lowest = frequent_from(counts, frequent)
     score = F.arrow_udf(score_links(counts.where(F.col("n") >= lowest).toArrow()), "struct<n_best:bigint,count_sum:bigint,rest:array<struct<pair:bigint,times:bigint>>>")

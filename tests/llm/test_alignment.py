@@ -15,7 +15,7 @@ from loam.llm.token_counts import read_ranks
 
 TEXTS = [
     None, "", " ", "one two three", "one two three", "Unbelievable!! tokenisation, naïve café", "日本語のテキスト and 𝔘𝔫𝔦𝔠𝔬𝔡𝔢",
-    "a<|endoftext|>b </s> <0x41>", "white \t\n  space   runs" + " " * 40, "▁ is changed by one side", "no\x00null", "ab" * 3000,
+    "a<|endoftext|>b </s> <0x41>", "white \t\n  space   runs" + " " * 40, "▁ is changed by one side", "no\x00null", "ab" * 3000, "two  spaces \n and\n lines ", " leading", "a\x1c b\xa0 c",
     " ".join(f"word{i % 70} and" for i in range(4000)),
 ]
 

@@ -68,14 +68,14 @@ def loose_soil_moisture(loose: DataFrame) -> DataFrame:
 
 
 def beaker_hygroscopic(beakers: DataFrame) -> DataFrame:
-    """Hygroscopic water content from beaker weights (air-dry and oven-dry soil in a beaker)."""
-    return beakers.withColumn(
-        "beaker_HWC",
-        safe_div(
-            F.col("beaker_airdry_g") - F.col("beaker_oven_dry_g"),
-            F.col("beaker_oven_dry_g") - F.col("beaker_weight_g"),
-        ),
-    )
+    """Hygroscopic water content per sample from beaker weights (air-dry and oven-dry soil in a beaker).
+
+    A sample's beakers are averaged, repeated rows counting once; a beaker without oven-dry soil has no value.
+    """
+    content = safe_div(
+        F.col("beaker_airdry_g") - F.col("beaker_oven_dry_g"), F.col("beaker_oven_dry_g") - F.col("beaker_weight_g"))
+    rows = beakers.distinct().withColumn("beaker_HWC", content)
+    return rows.groupBy("unique_ID").agg(F.count("beaker_HWC").alias("n_beakers"), F.avg("beaker_HWC").alias("beaker_HWC"))
 
 
 def complete_moisture(
@@ -154,6 +154,24 @@ def complete_moisture_job(spark: SparkSession, base: str) -> DataFrame:
     return complete_moisture_from(spark, base)
 
 
+def beaker_hygroscopic_job(spark: SparkSession, base: str) -> DataFrame:
+    """Complete moisture with beakers as the middle source of hygroscopic water, and where each value came from.
+
+    One row per sample with core rows.  ``HWC_source`` is ``core``, ``beaker`` or ``loose``, NULL without a value.
+    """
+    core = core_moisture(read_sheet(spark, base, "moisture_cores"))
+    beakers = beaker_hygroscopic(read_sheet(spark, base, "beaker_moisture"))
+    filled = complete_moisture(
+        core, loose_soil_moisture(read_sheet(spark, base, "loose_moisture")), read_sheet(spark, base, "soil_samples"), beakers)
+    own = core.select("unique_ID", F.col("mean_HWC").alias("core_HWC"))
+    joined = filled.join(own, "unique_ID").join(beakers, "unique_ID", "left")
+    source = (F.when(F.col("core_HWC").isNotNull(), "core").when(F.col("beaker_HWC").isNotNull(), "beaker")
+              .when(F.col("mean_HWC").isNotNull(), "loose"))
+    return joined.select(
+        "unique_ID", "pedon_ID", "horizon", "mean_HWC", source.alias("HWC_source"), "core_HWC", "beaker_HWC",
+        F.coalesce("n_beakers", F.lit(0)).alias("n_beakers"))
+
+
 def moisture_replicate_spread_job(spark: SparkSession, base: str) -> DataFrame:
     return moisture_replicate_spread(read_sheet(spark, base, "moisture_cores"))
 
@@ -200,3 +218,16 @@ SELECT unique_ID, n_values, mean_GWC, sd_GWC,
 FROM (SELECT unique_ID, count(GWC) AS n_values, avg(GWC) AS mean_GWC, stddev_samp(GWC) AS sd_GWC
       FROM ({CORE_MOISTURE_ROWS_SQL}) GROUP BY unique_ID)
 """
+
+BEAKER_HYGROSCOPIC_SQL = f"""
+SELECT c.unique_ID, s.pedon_ID, s.horizon, coalesce(c.mean_HWC, b.beaker_HWC, l.mean_HWC) AS mean_HWC,
+       CASE WHEN c.mean_HWC IS NOT NULL THEN 'core' WHEN b.beaker_HWC IS NOT NULL THEN 'beaker'
+            WHEN l.mean_HWC IS NOT NULL THEN 'loose' END AS HWC_source,
+       c.mean_HWC AS core_HWC, b.beaker_HWC, coalesce(b.n_beakers, 0) AS n_beakers
+FROM ({CORE_MOISTURE_SQL}) c
+LEFT JOIN ({clean_sheet_sql("soil_samples")}) s ON c.unique_ID = s.unique_ID
+LEFT JOIN ({LOOSE_SOIL_MOISTURE_SQL}) l ON l.pedon_ID = s.pedon_ID AND l.horizon = s.horizon
+LEFT JOIN (SELECT unique_ID, count(HWC) AS n_beakers, avg(HWC) AS beaker_HWC
+           FROM (SELECT unique_ID, (beaker_airdry_g - beaker_oven_dry_g) / NULLIF(beaker_oven_dry_g - beaker_weight_g, 0) AS HWC
+                 FROM ({clean_sheet_sql("beaker_moisture", distinct=True)})) GROUP BY unique_ID) b ON b.unique_ID = c.unique_ID
+"""

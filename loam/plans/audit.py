@@ -61,9 +61,8 @@ def audit_samples(sheets: dict[str, DataFrame]) -> DataFrame:
     rec = size_fraction_masses(sheets["size_fractions"])
     findings.append(
         rec.filter((F.col("recovery_percent") < lo) | (F.col("recovery_percent") > hi))
-        .groupBy("unique_ID").agg(F.count(F.lit(1)).alias("n"))
         .select(F.lit("recovery").alias("check"), F.lit("size_fractions").alias("table_name"),
-                F.col("unique_ID").cast("string").alias("item"), "n")
+                F.col("unique_ID").cast("string").alias("item"), F.lit(1).cast("long").alias("n"))
     )
     findings.append(
         sheets["soil_samples"].filter(F.col("pedon_ID").isNotNull()).groupBy("pedon_ID")
@@ -106,8 +105,8 @@ def _audit_sql() -> str:
         )
     lo, hi = RECOVERY_RANGE
     parts.append(
-        f"SELECT 'recovery', 'size_fractions', unique_ID::VARCHAR, count(*) FROM ({SIZE_FRACTION_MASSES_SQL}) "
-        f"WHERE recovery_percent < {lo} OR recovery_percent > {hi} GROUP BY unique_ID"
+        f"SELECT 'recovery', 'size_fractions', unique_ID::VARCHAR, 1 FROM ({SIZE_FRACTION_MASSES_SQL}) "
+        f"WHERE recovery_percent < {lo} OR recovery_percent > {hi}"
     )
     parts.append(
         f"SELECT 'site_name', 'soil_samples', pedon_ID::VARCHAR, count(*) FROM ({reg}) WHERE pedon_ID IS NOT NULL "

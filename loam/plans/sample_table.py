@@ -136,11 +136,6 @@ def correct_and_normalise(joined: DataFrame) -> DataFrame:
     return out.select(*FINAL_COLUMNS)
 
 
-def water_holding_capacity(saturation: DataFrame) -> DataFrame:
-    """Water-holding capacity (g water per g soil at saturation) per (pedon_ID, horizon)."""
-    return saturation.withColumnRenamed("Average_saturated_water_g_per_g_soil", "WHC")
-
-
 def attach_cover(samples: DataFrame, cover: DataFrame) -> DataFrame:
     """Repeat pedon-level ground cover columns on every horizon of the pedon."""
     return join_prefer_left(samples, cover, "pedon_ID")

@@ -9,6 +9,7 @@ filters into the scan.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -94,6 +95,18 @@ SCHEMAS: dict[str, T.StructType] = {
         ("analysed_at", T.TimestampNTZType()), ("spl_no", I), ("inj_no", I), ("area", D),
         ("conc", D), ("unit", S), ("excluded", I), ("inj_vol", D),
     ),
+    "beaker_moisture": _schema(
+        ("unique_ID", L), ("pedon_ID", L), ("horizon", S), ("beaker_weight_g", D),
+        ("beaker_airdry_g", D), ("beaker_oven_dry_g", D),
+    ),
+    "fraction_chemistry": _schema(
+        ("sample_ID", L), ("soil", L), ("horizon", S), ("fraction", S), ("C", D), ("N", D),
+        ("delta15N", D), ("delta13C", D),
+    ),
+    "texture_reports": _schema(
+        ("report_file", S), ("lab_id", L), ("unique_ID", L), ("date_received", S), ("test_code", S),
+        ("texture_class", S), ("sand", S), ("silt", S), ("clay", S),
+    ),
 }
 
 # Horizon level list of each sheet that carries a horizon column.
@@ -107,6 +120,8 @@ HORIZON_LEVELS: dict[str, tuple[str, ...]] = {
     "toc_extracts": ALL_HORIZONS,
     "exchange_cations": ALL_HORIZONS,
     "incubation_jars": ALL_HORIZONS,
+    "beaker_moisture": ALL_HORIZONS,
+    "fraction_chemistry": FRACTION_HORIZONS,
 }
 
 # Sheets whose text is kept exactly as written (instrument names are matched case- and
@@ -119,10 +134,16 @@ def sheet_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
+@lru_cache(maxsize=1024)
+def stored_columns(spark: SparkSession, path: str) -> frozenset[str]:
+    """Columns of a stored sheet in lower case, read once per session."""
+    return frozenset(c.lower() for c in spark.read.parquet(path).columns)
+
+
 def read_raw(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Sheet ``name`` with its declared schema and no cleaning; a missing column is an error, not NULL."""
     path = sheet_path(base, name)
-    there = {c.lower() for c in spark.read.parquet(path).columns}
+    there = stored_columns(spark, path)
     missing = [c for c in SCHEMAS[name].fieldNames() if c.lower() not in there]
     if missing:
         raise ValueError(f"{path} lacks the columns {', '.join(missing)}")

@@ -18,7 +18,7 @@ from loam.session import local_session
 SOIL_TABLES = (
     "soil_samples", "moisture_cores", "loose_moisture", "carbonate_ph", "bulk_cn", "size_fractions",
     "hh_extraction", "toc_extracts", "exchange_cations", "incubation_jars", "jar_readings",
-    "analyzer_injections",
+    "analyzer_injections", "beaker_moisture", "fraction_chemistry", "texture_reports",
 )
 
 

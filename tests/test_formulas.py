@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 from loam.assays.biomass import microbial_biomass
 from loam.assays.carbon import carbonate_percent, organic_carbon
 from loam.assays.extraction import hh_extraction_per_gram
-from loam.assays.fractions import fraction_chemistry, pan_totals, particle_size, size_fraction_masses
+from loam.assays.fractions import fraction_chemistry, pan_totals, particle_size, size_fraction_masses, soil_carbon_fractions
 from loam.assays.moisture import beaker_hygroscopic, complete_moisture, core_moisture, loose_soil_moisture
+from loam.assays.texture import texture_report
+from loam.assays.water_holding import water_holding_capacity
 from loam.functions.clean import ALL_HORIZONS, clean_horizon
 from loam.incubation.respiration import co2_to_carbon, cumulative_respiration, respiration_curves
 from loam.plans.sample_table import (
@@ -20,7 +22,6 @@ from loam.plans.sample_table import (
     attach_cover,
     attach_sequencing,
     correct_and_normalise,
-    water_holding_capacity,
 )
 from loam.sources.sheets import SCHEMAS, clean_sheet
 
@@ -127,8 +128,61 @@ def test_dry_weight_correction_vector(spark):
 
 
 def test_beaker_hygroscopic_vector(spark):
-    df = spark.createDataFrame([Row(beaker_weight_g=29.182, beaker_airdry_g=34.87, beaker_oven_dry_g=34.059)])
-    assert close(beaker_hygroscopic(df).collect()[0].beaker_HWC, 0.1662907525)
+    weights = dict(beaker_weight_g=29.182, beaker_airdry_g=34.87, beaker_oven_dry_g=34.059)
+    df = sheet(spark, "beaker_moisture", [
+        dict(unique_ID=1, **weights), dict(unique_ID=1, **weights),
+        dict(unique_ID=2, beaker_weight_g=10.0, beaker_airdry_g=16.0, beaker_oven_dry_g=15.0),
+        dict(unique_ID=2, beaker_weight_g=10.0, beaker_airdry_g=14.4, beaker_oven_dry_g=14.0),
+        dict(unique_ID=2, beaker_weight_g=10.0, beaker_airdry_g=14.4, beaker_oven_dry_g=10.0),
+    ])
+    got = {r.unique_ID: r for r in beaker_hygroscopic(df).collect()}
+    assert close(got[1].beaker_HWC, 0.1662907525) and got[1].n_beakers == 1
+    assert close(got[2].beaker_HWC, 0.15) and got[2].n_beakers == 2
+
+
+def test_resent_texture_reports_count_once(spark):
+    # Made-up report rows: a units row, a blank row, and the same report again under another name.
+    def report(name, silt):
+        return [dict(report_file=name, texture_class="Class", sand="(%)", silt="(%)", clay="(%)"), dict(report_file=name),
+                dict(report_file=name, lab_id=5, unique_ID=7, date_received="08/28/2019", sand=" 40.5 ", silt=silt, clay="9.5"),
+                dict(report_file=name, lab_id=6, unique_ID=7, date_received="08/28/2019", sand="n/d", silt="1", clay=None)]
+
+    rows = report("b.csv", "50") + report("a.csv", "50") + report("c.csv", "51") + report("c.csv", "51")
+    got = sorted(texture_report(clean_sheet(sheet(spark, "texture_reports", rows), "texture_reports")).collect())
+    assert [(r.report_file, r.lab_id, r.sand, r.silt_clay, r.n_sent) for r in got] == [
+        ("a.csv", 5, 40.5, 59.5, 2), ("a.csv", 6, None, None, 2), ("c.csv", 5, 40.5, 60.5, 1), ("c.csv", 6, None, None, 1)]
+    assert str(got[0].date_received) == "2019-08-28"
+
+
+def test_water_holding_capacity_per_horizon(spark):
+    rows = [dict(incubation_group="g", jar_ID=i, pedon_id=p, horizon=h, WHC=w)
+            for i, (p, h, w) in enumerate([(1, "a", 0.4), (1, "a", 0.6), (1, "a", None), (1, None, 0.3), (None, None, 0.9), (2, "c", None)])]
+    got = {(r.pedon_ID, r.horizon): (r.WHC, r.n_jars) for r in water_holding_capacity(sheet(spark, "incubation_jars", rows)).collect()}
+    assert got == {(1, "a"): (0.5, 2), (1, None): (0.3, 1), (2, "c"): (None, 0)}
+
+
+def test_carbon_fractions_share_a_pedon(spark):
+    samples = sheet(spark, "soil_samples", [dict(unique_ID=i, pedon_ID=3, horizon=h) for i, h in ((1, "a"), (2, "a"), (3, "e"))])
+    masses = spark.createDataFrame([(1, 0.5, 0.4), (1, 0.7, 0.4), (2, None, 0.5)], "unique_ID long, relative_coarse_fraction double, relative_fine_fraction double")
+    chemistry = spark.createDataFrame([(3, "a", 1.0, 3.0), (3, "e", 1.0, 1.0)], "pedon_ID long, horizon string, C_sand_pom double, C_silt_clay double")
+    bulk = sheet(spark, "bulk_cn", [dict(unique_ID=1, percent_C=2.0), dict(unique_ID=1, percent_C=2.0), dict(unique_ID=2, percent_C=0.0)])
+    got = {r.unique_ID: r for r in soil_carbon_fractions(samples, masses, chemistry, bulk).collect()}
+    assert got.keys() == {1, 2}
+    assert close(got[1].sand_pom_C, 0.6) and close(got[1].mineral_share, 1.2 / 1.8) and close(got[1].carbon_recovery_percent, 90.0)
+    assert got[2].sand_pom_C is None and close(got[2].silt_clay_C, 1.5) and got[2].mineral_share is None
+
+
+def test_curves_count_every_jar_and_take_labels_from_the_jar_sheet(spark):
+    readings = sheet(spark, "jar_readings", [dict(incubation_group="g", jar_ID=j, day_0_5=float(j)) for j in (2, 3)])
+    jars = sheet(spark, "incubation_jars", [
+        dict(incubation_group="g", jar_ID=1, unique_ID=9, pedon_id=4, horizon="c", soil_c=0.7, soil_g=10.0),
+        dict(incubation_group="g", jar_ID=2, unique_ID=9, pedon_id=5, soil_c=0.5, soil_g=10.0),
+        dict(incubation_group="g", jar_ID=3, unique_ID=9, pedon_id=5, horizon="a"),
+        dict(incubation_group="g", jar_ID=4),
+    ])
+    curve = respiration_curves(readings, jars).collect()
+    assert [(r.n_jars, r.pedon_id, r.horizon, r.soil_c) for r in curve] == [(2, 4, "c", 0.7)]
+    assert close(curve[0].min, curve[0].emission * 0.4 / 10)
 
 
 def test_fraction_chemistry_clamps_carbon_and_spreads(spark):
@@ -194,7 +248,7 @@ def test_particle_size_attaches_sample_ids(spark):
     assert got == [(0, 8, "sand"), (70, 7, "loam")]
 
 
-def test_sequencing_cover_and_water_holding_helpers(spark):
+def test_sequencing_and_cover_helpers(spark):
     table = spark.createDataFrame([(1, 7, "a", 0.5), (2, 7, "c", None), (3, 8, "a", 1.0)],
                                   "unique_ID long, pedon_ID long, horizon string, bare_ground_pct double")
     # Made-up sequencing sheet: pedon ids stored as text, one not a number.
@@ -206,5 +260,3 @@ def test_sequencing_cover_and_water_holding_helpers(spark):
     got = {r.unique_ID: r for r in attach_cover(table, cover).collect()}
     assert got[1].bare_ground_pct == 0.5 and got[2].bare_ground_pct is None and got[2].plant_cover_pct == 0.9
     assert got[3].plant_cover_pct is None
-    sat = spark.createDataFrame([(7, "a", 0.42)], "pedon_ID long, horizon string, Average_saturated_water_g_per_g_soil double")
-    assert water_holding_capacity(sat).columns == ["pedon_ID", "horizon", "WHC"]

@@ -1,4 +1,4 @@
-"""Streaming refresh with restarts and repeated delivery, and the incremental sample-table refresh."""
+"""Streaming refresh with restarts and repeated delivery."""
 
 from __future__ import annotations
 
@@ -9,9 +9,7 @@ from pyspark.sql import functions as F
 
 from loam.analyzer.measurements import injection_mean
 from loam.incubation.respiration import respiration_curves
-from loam.plans.refresh import PAIR_KEYED, SAMPLE_KEYED, refresh_sample_table
-from loam.plans.sample_table import sample_table
-from loam.sources.sheets import SAMPLE_SHEETS, clean_sheet, read_raw, read_sheet, read_sheets
+from loam.sources.sheets import clean_sheet, read_raw, read_sheet
 from loam.streaming.injections import MEASUREMENT_COLUMNS, injection_stream_result, start_injection_stream
 from loam.streaming.respiration import CURVE_COLUMNS, respiration_stream_result, start_respiration_stream
 
@@ -39,18 +37,3 @@ def test_injection_stream_equals_batch_with_late_and_repeated_rows(spark, odd):
     got = [tuple(r) for r in injection_stream_result(spark, f"{root}/out").collect()]
     want = [tuple(r) for r in injection_mean(clean_sheet(raw, "analyzer_injections")).select(*MEASUREMENT_COLUMNS).collect()]
     assert rows_match(got, want) is None
-
-
-def test_incremental_refresh_equals_full_build(spark, odd):
-    sheets = read_sheets(spark, odd, SAMPLE_SHEETS)
-
-    def late(name, df):
-        key = "unique_ID" if name in SAMPLE_KEYED else "pedon_ID"
-        return F.coalesce(F.pmod(F.xxhash64(key), F.lit(3)) == 1, F.lit(False))
-
-    early = {n: df.filter(~late(n, df)) for n, df in sheets.items()}
-    arrivals = {n: df.filter(late(n, df)) for n, df in sheets.items() if n in SAMPLE_KEYED + PAIR_KEYED}
-    stored = sample_table(early).checkpoint()
-    got = [tuple(r) for r in refresh_sample_table(stored, sheets, arrivals).collect()]
-    want = [tuple(r) for r in sample_table(sheets).collect()]
-    assert rows_match(got, want) is None

@@ -57,6 +57,7 @@ INJECTION_COLUMNS = [
     ("Area", "area", T.DoubleType()),
     ("Conc.", "conc", T.DoubleType()),
     ("Unit", "unit", T.StringType()),
+    ("Result", "result", T.StringType()),
     ("Excluded", "excluded", T.IntegerType()),
     ("Inj. Vol.", "inj_vol", T.DoubleType()),
 ]
@@ -179,7 +180,7 @@ def _typed(cells: DataFrame, layout: str, columns: list[tuple[str, str, T.DataTy
 
 
 def injection_rows(cells: DataFrame) -> DataFrame:
-    """Per-injection rows in the analyser table's columns."""
+    """Per-injection rows in the analyser table's columns, and the reported ``result``; columns that a file's header lacks are NULL."""
     return _typed(cells, "injection", INJECTION_COLUMNS)
 
 

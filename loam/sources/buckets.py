@@ -82,8 +82,15 @@ def write_buckets(df: DataFrame, path: str, key: str, buckets: int) -> dict[str,
     return {name.split("=")[1]: f"{folder}/{name}" for name in written}
 
 
+def make_table(spark: SparkSession, path: str, schema: StructType, key: str, buckets: int) -> None:
+    """An empty table at ``path``, unless there is one already."""
+    hadoop, _, fs = _files(spark, path)
+    if not fs.globStatus(hadoop.Path(f"{path}/files/v*.json")):
+        publish(spark, path, FileList(0, key, buckets, schema.json(), {}))
+
+
 def create_table(df: DataFrame, path: str, key: str) -> DataFrame:
-    """Store ``df``, with one row per ``key``, as a new table at ``path`` and return the stored rows."""
+    """Store ``df`` as a new table at ``path`` and return the stored rows."""
     buckets = max(LEAST_BUCKETS, df.count() // BUCKET_ROWS + 1)
     publish(df.sparkSession, path, FileList(1, key, buckets, df.schema.json(), write_buckets(df, path, key, buckets)))
     return read_table(df.sparkSession, path)
@@ -100,22 +107,29 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return read_files(spark, current_files(spark, path))
 
 
+def read_keys(path: str, keys: DataFrame) -> DataFrame:
+    """The table's rows for ``keys`` (its key column, one row each); only their buckets are read."""
+    files = current_files(keys.sparkSession, path)
+    reached = {r[0] for r in keys.select(bucket_of(files.key, files.buckets)).distinct().collect()}
+    return read_files(keys.sparkSession, files, reached).join(keys, files.key, "left_semi")
+
+
 def replace_rows(path: str, keys: DataFrame, rows: DataFrame) -> int:
     """Replace what the table at ``path`` holds for ``keys`` by ``rows``; return how many buckets were rewritten.
 
-    ``keys`` has the table's key column, ``rows`` the table's columns and only such keys; a key without a row is removed.
-    Both are read several times, so they should be stored.  Only buckets where a row differs are written; without a difference nothing is.
+    ``keys`` has the table's key column, one row each, ``rows`` the table's columns and only such keys; a key without rows is removed.
+    Both are read several times, so they should be stored.  Only buckets where a key's rows differ are written; without a difference nothing is.
     """
     spark = rows.sparkSession
     files = current_files(spark, path)
     key, bucket = files.key, bucket_of(files.key, files.buckets)
-    # At most one number per bucket comes back.
-    reached = {r[0] for r in keys.select(bucket).distinct().collect()}
-    stored = read_files(spark, files, reached)
-    columns = stored.columns
-    told = lambda df, name: df.select(key, F.struct(*columns).alias(name))
-    before, after = told(stored.join(keys, key, "left_semi"), "before"), told(rows, "after")
+    columns = [f["name"] for f in json.loads(files.schema)["fields"]]
+    # A key's rows are compared by their number and the sum of their hashes.
+    told = F.struct(F.count("*"), F.sum(F.xxhash64(*columns).cast("decimal(38,0)")), F.sum(F.xxhash64(F.lit(1), *columns).cast("decimal(38,0)")))
+    before = read_keys(path, keys).groupBy(key).agg(told.alias("before"))
+    after = rows.groupBy(key).agg(told.alias("after"))
     differ = before.join(after, key, "full_outer").where(~F.col("before").eqNullSafe(F.col("after")))
+    # At most one number per bucket comes back.
     changed = {r[0] for r in differ.select(bucket).distinct().collect()}
     if not changed:
         return 0

@@ -2,31 +2,22 @@
 
 Rows may arrive in any order and batching, late-stamped or twice.  Each
 measurement depends only on the rows of its export file, so a micro-batch
-recomputes the files it touched.  Files are grouped into hash buckets so the
-landed rows and the result stay in a bounded number of partitions however
-many files the instrument writes.  No row is dropped for its time stamp: the
+recomputes the files it touched.  No row is dropped for its time stamp: the
 result does not depend on event time, so there is no watermark.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from loam.analyzer.measurements import injection_mean
 from loam.sources.sheets import SCHEMAS, clean_sheet
 from loam.streaming.refresh import read_result, start_refresh
 
-# Hash buckets of export files: the unit of recomputation.
-FILE_BUCKETS = 64
 MEASUREMENT_COLUMNS = ["run_file", "measurement_no", "sample_name", "n_injections", "n_kept", "mean_conc"]
 
 
-def file_bucket():
-    return F.pmod(F.xxhash64(F.col("run_file")), F.lit(FILE_BUCKETS))
-
-
 def start_injection_stream(
     spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
     max_files_per_trigger: int | None = None,
@@ -36,7 +27,7 @@ def start_injection_stream(
         return injection_mean(clean_sheet(rows, "analyzer_injections")).select(*MEASUREMENT_COLUMNS)
 
     return start_refresh(
-        spark, source_dir, SCHEMAS["analyzer_injections"], file_bucket, compute, out_dir, checkpoint_dir,
+        spark, source_dir, SCHEMAS["analyzer_injections"], "run_file", compute, out_dir, checkpoint_dir,
         max_files_per_trigger,
     )
 

@@ -2,68 +2,60 @@
 
 Pattern
 -------
-``readStream`` picks up new Parquet files in a source folder.  For each
-micro-batch, ``foreachBatch``:
+``readStream`` picks up new Parquet files in a source folder.  The rows received so far and the result are both
+tables that are updated in place (``loam.sources.buckets``), spread over buckets by the same key: the smallest unit on
+which results depend, such as an incubation group or an export file.  For each micro-batch, ``foreachBatch``:
 
-1. lands the batch's rows under ``landed/part=<p>/batch_id=<id>`` with
-   dynamic partition overwrite: replaying a batch after a failure rewrites
-   exactly the same partitions, so nothing is counted twice;
-2. finds the partitions ``p`` the batch touched (a partition is a key of
-   the result, such as an incubation group, or a hash bucket of one);
-3. recomputes the result for those partitions from all their landed rows,
-   with the same batch function used for the whole table, and overwrites just
-   those partitions of the result.
+1. adds the batch's rows to those received for the same keys, repeated rows counting once;
+2. computes the result of these keys from their rows, with the function that also serves the whole table;
+3. replaces the keys' results.  A key left without a result disappears.
 
-The query's checkpoint (offsets and commits) lets a stopped stream restart
-where it left off.  Because every result partition is recomputed from all its
-rows, the final table equals the batch job over all rows, whatever the
-arrival order and batching.
+A small batch reads and writes only the buckets of its own keys.  The query's checkpoint lets a stopped stream restart where it left off;
+a batch that is processed again adds no row twice and replaces results by the same ones.  So the final table equals the batch job over all
+rows, whatever the arrival order and batching.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from loam.sources.storage import cluster_for_write
+from loam.sources.buckets import make_table, read_keys, read_table, replace_rows
+from loam.sources.storage import store
 
-PART = "part"
-# Tasks writing each partition value of the landed rows and of the result (a micro-batch is bounded by its trigger).
-STREAM_WRITERS = 1
+#: Buckets of a maintained table.  More of them make small batches cheaper and large ones write more files.
+STREAM_BUCKETS = 64
 
 
 def start_refresh(
     spark: SparkSession,
     source_dir: str,
     schema: StructType,
-    part_of: Callable[[], Column],
+    key: str,
     compute: Callable[[DataFrame], DataFrame],
     out_dir: str,
     checkpoint_dir: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
+    buckets: int = STREAM_BUCKETS,
 ) -> StreamingQuery:
-    """Start the stream; ``part_of()`` builds the partition column from key columns of both input and result."""
-    landed = f"{out_dir}/landed"
-    result = f"{out_dir}/result"
+    """Start the stream; ``key`` is a column of both the source and what ``compute`` returns, never NULL."""
+    received, result = f"{out_dir}/received", f"{out_dir}/result"
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        s = batch.sparkSession
-        rows = batch.withColumn(PART, part_of()).withColumn("batch_id", F.lit(batch_id))
-        (cluster_for_write(rows, [PART], STREAM_WRITERS).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy(PART, "batch_id").parquet(landed))
-        # The touched partition values are keys (a bounded list), not data rows.
-        parts = [r[0] for r in rows.select(PART).distinct().collect()]
-        if not parts:
-            return
-        affected = s.read.schema(rows.schema).parquet(landed).filter(F.col(PART).isin(parts)).drop(PART, "batch_id")
-        out = compute(affected).withColumn(PART, part_of())
-        (cluster_for_write(out, [PART], STREAM_WRITERS).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy(PART).parquet(result))
+        step = f"{out_dir}/steps/{uuid.uuid4().hex}"
+        new = store(batch, f"{step}/new")
+        keys = store(new.select(key).distinct(), f"{step}/keys")
+        make_table(batch.sparkSession, received, schema, key, buckets)
+        rows = store(read_keys(received, keys).unionByName(new).distinct(), f"{step}/rows")
+        replace_rows(received, keys, rows)
+        found = store(compute(rows), f"{step}/result")
+        make_table(batch.sparkSession, result, found.schema, key, buckets)
+        replace_rows(result, keys, found)
 
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
@@ -76,5 +68,5 @@ def start_refresh(
 
 
 def read_result(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The maintained table, without the partition column."""
-    return spark.read.parquet(f"{out_dir}/result").drop(PART)
+    """The maintained table."""
+    return read_table(spark, f"{out_dir}/result")

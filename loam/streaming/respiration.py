@@ -8,7 +8,6 @@ the curves of the incubation groups it touched (see ``loam.streaming.refresh``).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from loam.incubation.respiration import respiration_curves
@@ -32,7 +31,7 @@ def start_respiration_stream(
         return respiration_curves(clean_sheet(rows, "jar_readings"), jars).select(*CURVE_COLUMNS)
 
     return start_refresh(
-        spark, source_dir, SCHEMAS["jar_readings"], lambda: F.col("incubation_group"), compute,
+        spark, source_dir, SCHEMAS["jar_readings"], "incubation_group", compute,
         out_dir, checkpoint_dir, max_files_per_trigger,
     )
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import pytest
+from conftest import sheet
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
@@ -23,14 +24,7 @@ from loam.plans.sample_table import (
     attach_sequencing,
     correct_and_normalise,
 )
-from loam.sources.sheets import SCHEMAS, clean_sheet
-
-
-def sheet(spark, name, rows):
-    """Build a cleaned sheet from partial rows (missing columns are NULL)."""
-    schema = SCHEMAS[name]
-    full = [tuple(r.get(f.name) for f in schema.fields) for r in rows]
-    return clean_sheet(spark.createDataFrame(full, schema), name)
+from loam.sources.sheets import clean_sheet
 
 
 def close(a, b, rel=1e-9):

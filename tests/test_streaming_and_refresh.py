@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import tempfile
 
-from conftest import rows_match
+from conftest import rows_match, sheet
 from pyspark.sql import functions as F
 
 from loam.analyzer.measurements import injection_mean
 from loam.incubation.respiration import respiration_curves
+from loam.sources.buckets import current_files
 from loam.sources.sheets import clean_sheet, read_raw, read_sheet
 from loam.streaming.injections import MEASUREMENT_COLUMNS, injection_stream_result, start_injection_stream
 from loam.streaming.respiration import CURVE_COLUMNS, respiration_stream_result, start_respiration_stream
@@ -37,3 +38,16 @@ def test_injection_stream_equals_batch_with_late_and_repeated_rows(spark, odd):
     got = [tuple(r) for r in injection_stream_result(spark, f"{root}/out").collect()]
     want = [tuple(r) for r in injection_mean(clean_sheet(raw, "analyzer_injections")).select(*MEASUREMENT_COLUMNS).collect()]
     assert rows_match(got, want) is None
+
+
+def test_a_group_that_loses_its_only_jar_disappears(spark):
+    root = tempfile.mkdtemp()
+    jars = sheet(spark, "incubation_jars", [dict(incubation_group=g, jar_ID=1, unique_ID=7, soil_g=10.0, soil_c=0.5) for g in "ab"])
+    files = []
+    # The last delivery gives the jar of group a a second reading for the same day, so neither counts.
+    for group, value in (("a", 1.0), ("b", 2.0), ("a", 3.0)):
+        sheet(spark, "jar_readings", [dict(incubation_group=group, jar_ID=1, day_3=value)]).write.mode("append").parquet(f"{root}/src")
+        start_respiration_stream(spark, f"{root}/src", jars, f"{root}/out", f"{root}/ckpt").awaitTermination()
+        files.append(current_files(spark, f"{root}/out/result").folders)
+    assert [r.incubation_group for r in respiration_stream_result(spark, f"{root}/out").collect()] == ["b"]
+    assert len(files[1]) == 2 and len(files[2]) == 1 and set(files[2].values()) < set(files[1].values())

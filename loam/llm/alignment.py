@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from loam.llm.packing import read_encoder
 from loam.llm.store import kept
 from loam.llm.token_counts import read_ranks
-from loam.llm.words import worker_memo
+from loam.llm.words import releasing, worker_memo
 
 # Ship this module's code with each task, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -309,7 +309,7 @@ def link_scores(docs: DataFrame, a_path: str, b_path: str, doc_id: str = "doc_id
     that hold the pair of each link.  The rows of repeated ids count as documents of their own.
     """
     texts = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    found = texts.mapInArrow(find_links(*shipped(texts, a_path, b_path)), LINKS)
+    found = texts.mapInArrow(releasing(find_links(*shipped(texts, a_path, b_path))), LINKS)
     links = kept(found.withColumn("row", F.monotonically_increasing_id()), "links")
     counts = kept(pair_counts(links), "pairs")
     lowest = frequent_from(counts, frequent)

@@ -23,7 +23,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loam.llm.words import blocks, byte_rules, window_starts
+from loam.llm.words import blocks, byte_rules, releasing, trimmed, window_starts
 
 # Ship this module's code with each task, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -88,7 +88,7 @@ def count_terms(docs: DataFrame, text: str, terms: np.ndarray) -> np.ndarray:
         yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(sums[some])], ["term", "n"])
 
     out = np.zeros(len(terms), np.int64)
-    sums = docs.select(text).mapInArrow(count, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).toArrow()
+    sums = docs.select(text).mapInArrow(releasing(count), "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).toArrow()
     out[sums["term"].to_numpy()] = sums["n"].to_numpy()
     return out
 
@@ -199,7 +199,7 @@ def benchmark_spans(
     for asked in item_blocks(items, item_id, item_text, block_words):
         terms = np.unique(asked.words)
         lookups = plan_lookups(asked, terms, count_terms(docs, text, terms))
-        found.append(F.arrow_udf(search(asked, lookups, slack), result)(F.col(text)))
+        found.append(F.arrow_udf(trimmed(search(asked, lookups, slack)), result)(F.col(text)))
     return F.struct(found[0]["n_words"].alias("n_words"), F.flatten(F.array(*[x["spans"] for x in found])).alias("spans"))
 
 

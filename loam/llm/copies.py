@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loam.llm.store import free_name
+from loam.llm.words import releasing
 
 # Ship this module's code with each task, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -85,6 +86,16 @@ def owned(root: Node) -> Iterator[Node]:
         node.children = {}
 
 
+def ends(root: Node) -> Iterator[Node]:
+    """Nodes where a text ends; the trie stays as it is."""
+    todo = [root]
+    while todo:
+        node = todo.pop()
+        if node.copies:
+            yield node
+        todo.extend(node.children.values())
+
+
 def normalised(texts: pa.Array) -> pa.Array:
     """Texts as bytes with A-Z in lower case; NULL is empty."""
     return pc.ascii_lower(pc.fill_null(texts, "")).cast(pa.binary())
@@ -100,7 +111,18 @@ def merge_copies(text: str, owner: str, copies: str, largest: bool, key: tuple[s
         return a is not None and (b is None or (a > b if largest else a < b))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        root, held, size, last = Node(b""), [], 0, None
+        root, held, size, last, read = Node(b""), [], 0, None, 0
+
+        def owners_only() -> list[pa.RecordBatch]:
+            """The rows in ``held`` that own a text, as one batch; rows that only repeat one are released."""
+            nodes = list(ends(root))
+            if not nodes:
+                return []
+            starts = np.cumsum([0, *(b.num_rows for b in held)])
+            rows = pa.Table.from_batches(held).take(pa.array([int(starts[x.owner[1]]) + x.owner[2] for x in nodes]))
+            for i, node in enumerate(nodes):
+                node.owner = (node.owner[0], 0, i)
+            return rows.combine_chunks().to_batches()
 
         def emptied() -> Iterator[pa.RecordBatch]:
             nodes = list(owned(root))
@@ -115,12 +137,14 @@ def merge_copies(text: str, owner: str, copies: str, largest: bool, key: tuple[s
         for batch in batches:
             keys = list(zip(*(batch.column(k).to_pylist() for k in key))) if key else None
             ids, counts = batch.column(owner).to_pylist(), batch.column(copies).to_pylist()
-            cut = 0
+            if read > TRIE_BYTES:
+                held, read = owners_only(), 0
             held.append(batch)
+            read += batch.nbytes
             for i, value in enumerate(normalised(batch.column(text)).to_pylist()):
                 if size > TRIE_BYTES and (keys is None or keys[i] != last):
                     yield from emptied()
-                    root, held, size, cut = Node(b""), [batch], 0, i
+                    root, held, size = Node(b""), [batch], 0
                 node = insert(root, value)
                 if not node.copies or better(ids[i], node.owner[0]):
                     node.owner = (ids[i], len(held) - 1, i)
@@ -154,9 +178,9 @@ def distinct_texts(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
         size: F.coalesce(F.octet_length(text), F.lit(0)),
         digest: F.xxhash64(F.lower(F.coalesce(F.col(text), F.lit("")))),
     })
-    here = rows.mapInArrow(merge_copies(text, doc_id, copies, keep == "largest"), rows.schema)
+    here = rows.mapInArrow(releasing(merge_copies(text, doc_id, copies, keep == "largest")), rows.schema)
     met = here.repartition(size, digest).sortWithinPartitions(size, digest)
-    owners = met.mapInArrow(merge_copies(text, doc_id, copies, keep == "largest", (size, digest)), rows.schema)
+    owners = met.mapInArrow(releasing(merge_copies(text, doc_id, copies, keep == "largest", (size, digest))), rows.schema)
     return owners.drop(size, digest)
 
 

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from loam.llm.graph import components
 from loam.llm.store import kept, kept_by
-from loam.llm.words import blocks, byte_rules, sequence_hashes, window_starts
+from loam.llm.words import blocks, byte_rules, releasing, sequence_hashes, trimmed, window_starts
 
 # Ship this module's code with each task, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -72,7 +72,7 @@ def common_shingles(docs: DataFrame) -> np.ndarray:
             often = n >= 2
             yield pa.RecordBatch.from_arrays([pa.array(found[often].view(np.int64)), pa.array(n[often])], ["shingle", "n"])
 
-    sums = docs.select("text").mapInArrow(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
+    sums = docs.select("text").mapInArrow(releasing(count), "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
     top = sums.orderBy(F.desc("n"), "shingle").limit(COMMON_SHINGLES).toArrow()
     return top["shingle"].to_numpy().view(np.uint64)[::-1].copy()
 
@@ -216,7 +216,7 @@ def verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     ids = pairs.select("a").union(pairs.select("b")).distinct().toDF("doc_id")
     sets = kept(docs.join(ids, "doc_id", "left_semi").select("doc_id", set_column("text").alias("items")), "sets")
     both = pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b")
-    return kept(both.where(F.arrow_udf(similar, "boolean")(F.col("x"), F.col("y"))).select("a", "b"), "links")
+    return kept(both.where(F.arrow_udf(trimmed(similar), "boolean")(F.col("x"), F.col("y"))).select("a", "b"), "links")
 
 
 def near_copy_classes(docs: DataFrame) -> DataFrame:
@@ -228,7 +228,7 @@ def near_copy_classes(docs: DataFrame) -> DataFrame:
     and a NULL doc_id is never the one that names a component if there is another.
     """
     common = common_shingles(docs)
-    signed = lambda part: part.withColumn("s", F.arrow_udf(signatures(common), SIGNATURE)(F.col("text"))).select("doc_id", "text", "s.*")
+    signed = lambda part: part.withColumn("s", F.arrow_udf(trimmed(signatures(common)), SIGNATURE)(F.col("text"))).select("doc_id", "text", "s.*")
     texts = docs.select("doc_id", "text")
     known = kept_by(texts.where("doc_id IS NOT NULL"), "texts", "doc_id", signed)
     unnamed = kept(signed(texts.where("doc_id IS NULL")).drop("text"), "unnamed")
@@ -241,7 +241,7 @@ def near_copy_classes(docs: DataFrame) -> DataFrame:
     prefixes = some.join(leaders, "doc_id", "left_semi").dropDuplicates(["doc_id", "group_key"])
     postings = prefixes.select(F.posexplode("prefix").alias("at", "shingle"), F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"))
     postings = postings.select("shingle", "id", "n", (F.col("n") - F.col("at")).alias("left"))
-    met = kept(postings.repartition("shingle").sortWithinPartitions("shingle", "id").mapInArrow(meetings, MEETINGS), "meetings")
+    met = kept(postings.repartition("shingle").sortWithinPartitions("shingle", "id").mapInArrow(releasing(meetings), MEETINGS), "meetings")
     group_pairs = met.where("b IS NOT NULL").groupBy("a", "b", "n_a", "n_b").agg(F.sum("common").alias("common"))
     likely = may_link(F.col("n_a"), F.col("n_b"), F.col("common"))
 

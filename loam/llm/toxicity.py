@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loam.llm.sampling import in_fold, sampled_texts
+from loam.llm.words import release_memory
 
 # Ship this module's code with each task, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -171,6 +172,8 @@ def toxicity_score(model: Model, text: str = "text") -> Column:
                 yield pa.array(np.zeros(len(texts)))
             else:
                 yield pa.array(1 / (1 + np.exp(-np.clip(measure(texts.to_pylist()) @ model.weights, -30, 30))))
+        del measure
+        release_memory()
 
     return F.arrow_udf(scores, "double")(F.col(text))
 

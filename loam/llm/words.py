@@ -12,8 +12,10 @@ Hashes depend only on the words, never on the batch, the partition or the proces
 
 from __future__ import annotations
 
+import ctypes
 import sys
 from collections.abc import Callable, Iterator
+from functools import wraps
 from types import ModuleType
 from typing import NamedTuple
 
@@ -43,6 +45,42 @@ def worker_memo(name: str, make: Callable):
     return getattr(memo, name)
 
 
+def release_memory() -> None:
+    """Give memory that this worker no longer uses back to the system.
+
+    Workers serve one task after another, and would otherwise keep the most that any of them took.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
+def releasing(run: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """``run``, a function over batches, which releases its memory at the end of the task."""
+
+    def released(batches: Iterator) -> Iterator:
+        try:
+            yield from run(batches)
+        finally:
+            release_memory()
+
+    return released
+
+
+def trimmed(run: Callable[..., pa.Array]) -> Callable[..., pa.Array]:
+    """``run``, a function over columns, which releases its memory after every batch."""
+
+    @wraps(run)
+    def released(*columns: pa.Array) -> pa.Array:
+        try:
+            return run(*columns)
+        finally:
+            release_memory()
+
+    return released
+
+
 class Rules(NamedTuple):
     """Which bytes belong to words, and the value each byte counts as."""
 
@@ -80,13 +118,16 @@ def mix(h: np.ndarray) -> np.ndarray:
 
 def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """The first ``n`` powers of the hash factor and of its inverse, modulo 2^64."""
-    have = worker_memo("powers", list)
-    if not have or len(have[0]) < n:
-        size = max(n, BLOCK_BYTES + 1024)
+
+    def table(size: int) -> tuple[np.ndarray, np.ndarray]:
         up, down = np.full(size, _FACTOR, np.uint64), np.full(size, pow(_FACTOR, -1, 1 << 64), np.uint64)
         up[0] = down[0] = 1
-        have[:] = [np.multiply.accumulate(up), np.multiply.accumulate(down)]
-    return have[0][:n], have[1][:n]
+        return np.multiply.accumulate(up), np.multiply.accumulate(down)
+
+    # Only the table that ordinary blocks need stays in memory.
+    size = BLOCK_BYTES + 1024
+    up, down = worker_memo("powers", lambda: table(size)) if n <= size else table(n)
+    return up[:n], down[:n]
 
 
 class Words(NamedTuple):

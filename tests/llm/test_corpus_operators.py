@@ -81,6 +81,24 @@ def test_radix_trie_splits_and_spills(monkeypatch):
     assert sorted((r["id"], r["n"]) for r in merged) == [(3, 2), (5, 2)]
 
 
+def test_repeated_text_is_not_held(monkeypatch):
+    """A trie keeps the rows of owners only, however often their texts come."""
+    monkeypatch.setattr(copies, "TRIE_BYTES", 1 << 20)
+    batch = pa.RecordBatch.from_pydict({"id": [1, 2, 3], "t": ["x" * 100_000, "y", "x" * 100_000], "n": [1, 1, 1], "k": [0, 0, 0]})
+    before, most = pa.total_allocated_bytes(), 0
+
+    def batches():
+        nonlocal most
+        for i in range(300):
+            most = max(most, pa.total_allocated_bytes() - before)
+            yield pa.concat_batches([batch]).set_column(0, "id", pa.array([3 * i, 3 * i + 1, 3 * i + 2]))
+
+    for key in ((), ("k",)):
+        merged = pa.Table.from_batches(copies.merge_copies("t", "id", "n", True, key)(batches())).to_pylist()
+        assert sorted((r["id"], len(r["t"]), r["n"]) for r in merged) == [(898, 1, 300), (899, 100_000, 600)]
+    assert most < 8 << 20
+
+
 def test_repeated_passages(docs, rows):
     texts = {i: (t or "").encode().split() for i, t, *_ in rows if i}
     first = {}

@@ -88,18 +88,16 @@ def scan_versions(versions: DataFrame, path: str, text: str, ledger: str, rules:
     """
     spark, version = versions.sparkSession, rules_version(rules)
     rows = versions.select(F.col(path).alias("path"), F.coalesce(F.col(text), F.lit("")).alias("text")).withColumn("blob", F.sha2("text", 256))
-    unseen = (
-        rows.select("path", "blob")
-        .join(read_ledger(spark, ledger, version).select("blob"), "blob", "left_anti")
-        .groupBy("blob")
-        .agg(F.min("path").alias("path"))
-    )
+    # Copies of one content are combined before they are shuffled.
+    distinct = rows.groupBy("blob").agg(F.min("path").alias("path"))
+    unseen = distinct.join(read_ledger(spark, ledger, version).select("blob"), "blob", "left_anti")
     first = rows.alias("r").join(
         unseen.alias("u"), (F.col("r.path").eqNullSafe(F.col("u.path"))) & (F.col("r.blob") == F.col("u.blob")), "left_semi"
     )
     found = first.select("blob", F.lit(version).alias("rules"), F.arrow_udf(scan(rules), FINDINGS)(F.col("text")).alias("findings"))
     found.dropDuplicates(["blob"]).write.mode("append").parquet(ledger)
-    known = read_ledger(spark, ledger, version).select("blob", "findings")
+    # Two runs at once may both have added a content.
+    known = read_ledger(spark, ledger, version).select("blob", "findings").dropDuplicates(["blob"])
     return rows.select("path", "blob").join(known, "blob").select(F.col("path").alias(path), "blob", "findings")
 
 

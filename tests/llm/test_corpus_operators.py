@@ -223,6 +223,9 @@ def test_secrets_are_scanned_once_per_content(spark, tmp_path, monkeypatch):
     more = frame.union(spark.createDataFrame([(9, "new secret=abcdefg")], frame.schema))
     assert secrets.scan_versions(more, "path", "text", ledger).count() == 8
     assert spark.read.parquet(ledger).count() == 6
+    # As two runs at once would leave it: every content twice.
+    spark.createDataFrame(spark.read.parquet(ledger).collect(), spark.read.parquet(ledger).schema).write.mode("append").parquet(ledger)
+    assert secrets.scan_versions(more, "path", "text", ledger).count() == 8
 
 
 def test_other_rules_scan_known_contents_again(spark, tmp_path):

@@ -16,10 +16,10 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from loam.analyzer import exports, measurements
+from loam.analyzer import exports, measurements, run_biomass
 from loam.assays import biomass, carbon, exchange, extraction, fractions, moisture, texture, water_holding
 from loam.incubation import kinetics, respiration
-from loam.plans import audit, drivers, reconcile, reports, sample_table
+from loam.plans import audit, correlations, dictionary, drivers, reconcile, reports, sample_table
 from loam.sources.storage import output_path, write_stage
 
 JOBS = {
@@ -39,6 +39,9 @@ JOBS = {
     "texture_fits": drivers.texture_fits_job,
     "respiration_drivers": drivers.respiration_drivers_job,
     "extract_reconciliation": reconcile.extract_reconciliation_job,
+    "biomass_from_runs": run_biomass.biomass_from_runs_job,
+    "property_correlations": correlations.property_correlations_job,
+    "data_dictionary": dictionary.data_dictionary_job,
     "hh_extraction_per_gram": extraction.hh_extraction_per_gram_job,
     "microbial_biomass": biomass.microbial_biomass_job,
     "fumigated_extract": biomass.fumigated_extract_job,

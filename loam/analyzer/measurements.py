@@ -181,9 +181,8 @@ def standard_drift_by_month_job(spark: SparkSession, base: str) -> DataFrame:
 
 def analyzer_concentrations_job(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Concentrations per sample; writes the concentrations table and the quarantine with reasons."""
-    conc, quarantine = analyzer_concentrations(
-        measurements(_injections(spark, base)), read_sheet(spark, base, "soil_samples")
-    )
+    measured = store(measurements(_injections(spark, base)), output_path(spark, "stages/run_measurements", out))
+    conc, quarantine = analyzer_concentrations(measured, read_sheet(spark, base, "soil_samples"))
     store(quarantine, output_path(spark, "reports/analyzer_quarantine", out))
     return store(conc, output_path(spark, "analyzer_concentrations", out))
 

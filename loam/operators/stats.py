@@ -5,15 +5,11 @@ Exact quartiles
 ---------------
 Spark's exact ``percentile`` keeps every distinct value of a group in one
 task's memory, which fails when one group holds a large share of the rows.
-``exact_quantiles`` instead selects order statistics in a distributed way:
-
-1. values are counted per (group, value) with a partial aggregate;
-2. a percentile sketch per group cuts each group's value range into
-   ``buckets`` slices of roughly equal row counts;
-3. a small window over slice totals gives each slice's starting rank;
-4. a window inside each slice (a bounded share of its group) gives every
-   distinct value its rank range, and the values at the ranks type-7
-   interpolation needs are picked by an ordinary aggregate.
+``exact_quantiles`` instead counts the distinct values of each group, finds
+each one's ranks with running sums over slices of bounded size
+(``operators.ranks``), and picks the values at the ranks that type-7
+interpolation needs by an ordinary aggregate.  The counts are written once, so
+the source is read once.
 
 Groups are carried as one struct column, so a NULL group key is a group of
 its own and still matches in joins.
@@ -23,16 +19,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loam.functions.clean import safe_div
 from loam.functions.distributions import t_quantile_975
 from loam.operators.joins import join_small
+from loam.operators.ranks import SLICE_ROWS, running_sums, written
 
-# Slices per group for exact quantiles, and the sketch accuracy used to cut them.
-QUANTILE_BUCKETS = 256
-QUANTILE_SKETCH_ACCURACY = 20_000
 # Accuracy of sketched quantiles reported as such: rank error at most n / accuracy.
 APPROX_ACCURACY = 10_000
 # Whisker reach in interquartile ranges (the usual box-plot convention).
@@ -49,44 +43,18 @@ def _ungroup(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.select(*[F.col(f"{G}.{k}").alias(k) for k in keys], *[c for c in df.columns if c != G])
 
 
-def _value_counts(df: DataFrame, keys: Sequence[str], col: str) -> DataFrame:
+def _ranked_values(df: DataFrame, keys: Sequence[str], col: str, slice_rows: int) -> DataFrame:
+    """Distinct non-NULL values per group with their count ``c``, how many are smaller (``c_before``) and how many there are (``c_total``)."""
     v = _with_group(df.select(*keys, F.col(col).alias("__x")).filter(F.col("__x").isNotNull()), keys)
-    return v.groupBy(G, "__x").agg(F.count(F.lit(1)).alias("__c"))
-
-
-def _ranked(vc: DataFrame, buckets: int) -> tuple[DataFrame, DataFrame]:
-    """Distinct values with ``__cum`` (rank of their last copy) and per-group totals ``__n``."""
-    cuts = [i / buckets for i in range(1, buckets)]
-    sketch = vc.groupBy(G).agg(
-        F.sum("__c").alias("__n"),
-        F.percentile_approx("__x", cuts, QUANTILE_SKETCH_ACCURACY).alias("__cuts"),
-    )
-    sized = join_small(vc, sketch, G, "inner")
-    bucket = F.size(F.filter(F.col("__cuts"), lambda s: s < F.col("__x")))
-    b = sized.select(G, "__x", "__c", "__n", bucket.alias("__b"))
-    totals = b.groupBy(G, "__b").agg(F.sum("__c").alias("__bc"))
-    before = Window.partitionBy(G).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(G, "__b", F.coalesce(F.sum("__bc").over(before), F.lit(0)).alias("__off"))
-    inside = Window.partitionBy(G, "__b").orderBy("__x").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = b.join(offsets, [G, "__b"], "left").withColumn("__cum", F.col("__off") + F.sum("__c").over(inside))
-    return ranked, sketch.select(G, "__n")
+    return running_sums(v.groupBy(G, "__x").agg(F.count(F.lit(1)).alias("c")), G, "__x", ["c"], slice_rows)
 
 
-def exact_quantiles(
-    df: DataFrame, keys: Sequence[str], col: str, probs: Sequence[float], names: Sequence[str],
-    buckets: int = QUANTILE_BUCKETS,
-) -> DataFrame:
-    """Type-7 quantiles (linear interpolation between order statistics at ``1 + (n-1)p``) per group.
-
-    Returns ``keys``, ``n`` and one column per name in ``names``.  NULL values
-    are ignored; groups without values are absent.
-    """
-    vc = _value_counts(df, keys, col)
-    ranked, _ = _ranked(vc, buckets)
-    n = F.col("__n")
+def _quantiles(ranked: DataFrame, probs: Sequence[float], names: Sequence[str]) -> DataFrame:
+    """Type-7 quantiles per group of ``_ranked_values``."""
+    n = F.col("c_total")
 
     def covers(rank: Column) -> Column:
-        return (F.col("__cum") - F.col("__c") < rank) & (rank <= F.col("__cum"))
+        return (F.col("c_before") < rank) & (rank <= F.col("c_before") + F.col("c"))
 
     picks, finals = [], []
     for p, name in zip(probs, names):
@@ -100,8 +68,18 @@ def exact_quantiles(
         finals.append(
             (F.col(f"__lo_{name}") + F.col(f"__f_{name}") * (F.col(f"__hi_{name}") - F.col(f"__lo_{name}"))).alias(name)
         )
-    agg = ranked.groupBy(G).agg(F.first("__n").alias("n"), *picks)
-    return _ungroup(agg.select(G, "n", *finals), keys)
+    return ranked.groupBy(G).agg(F.first(n).alias("n"), *picks).select(G, "n", *finals)
+
+
+def exact_quantiles(
+    df: DataFrame, keys: Sequence[str], col: str, probs: Sequence[float], names: Sequence[str], slice_rows: int = SLICE_ROWS,
+) -> DataFrame:
+    """Type-7 quantiles (linear interpolation between order statistics at ``1 + (n-1)p``) per group.
+
+    Returns ``keys``, ``n`` and one column per name in ``names``.  NULL values
+    are ignored; groups without values are absent.
+    """
+    return _ungroup(_quantiles(_ranked_values(df, keys, col, slice_rows), probs, names), keys)
 
 
 def box_stats(df: DataFrame, keys: Sequence[str], col: str, coef: float = WHISKER_COEF) -> DataFrame:
@@ -110,26 +88,24 @@ def box_stats(df: DataFrame, keys: Sequence[str], col: str, coef: float = WHISKE
     Whiskers are the most extreme values within ``coef`` interquartile ranges
     of the box; values beyond them are outliers.
     """
-    q = exact_quantiles(df, keys, col, [0.25, 0.5, 0.75], ["q1", "median", "q3"])
-    fences = _with_group(q, keys).select(
-        G, "n", "q1", "median", "q3",
-        (F.col("q1") - F.lit(coef) * (F.col("q3") - F.col("q1"))).alias("__lf"),
-        (F.col("q3") + F.lit(coef) * (F.col("q3") - F.col("q1"))).alias("__uf"),
-    )
-    vc = join_small(_value_counts(df, keys, col), fences, G, "inner")
+    ranked = _ranked_values(df, keys, col, SLICE_ROWS)
+    reach = F.lit(coef) * (F.col("q3") - F.col("q1"))
+    fences = _quantiles(ranked, [0.25, 0.5, 0.75], ["q1", "median", "q3"]).select(
+        "*", (F.col("q1") - reach).alias("__lf"), (F.col("q3") + reach).alias("__uf"))
     x = F.col("__x")
-    agg = vc.groupBy(G).agg(
+    agg = join_small(ranked.select(G, "__x", "c"), fences, G, "inner").groupBy(G).agg(
         F.first("n").alias("n"), F.first("q1").alias("q1"), F.first("median").alias("median"),
         F.first("q3").alias("q3"),
         F.min(F.when(x >= F.col("__lf"), x)).alias("lower_whisker"),
         F.max(F.when(x <= F.col("__uf"), x)).alias("upper_whisker"),
-        F.sum(F.when((x < F.col("__lf")) | (x > F.col("__uf")), F.col("__c")).otherwise(F.lit(0))).alias("n_outliers"),
+        F.sum(F.when((x < F.col("__lf")) | (x > F.col("__uf")), F.col("c")).otherwise(F.lit(0))).alias("n_outliers"),
     )
     return _ungroup(agg, keys)
 
 
 def box_outliers(df: DataFrame, keys: Sequence[str], col: str, coef: float = WHISKER_COEF) -> DataFrame:
     """Rows of ``df`` whose non-NULL ``col`` lies outside its group's whiskers."""
+    df = written(df)
     stats = _with_group(box_stats(df, keys, col, coef), keys).select(G, "lower_whisker", "upper_whisker")
     rows = join_small(_with_group(df.filter(F.col(col).isNotNull()), keys), stats, G, "inner")
     out = rows.filter((F.col(col) < F.col("lower_whisker")) | (F.col(col) > F.col("upper_whisker")))

@@ -90,7 +90,7 @@ def test_exact_quantiles_match_type7_with_ties_and_null_groups(spark):
     data = [(rnd.choice(["a", "b", None]), float(rnd.choice(range(20)))) for _ in range(500)]
     data += [("c", 5.0)] * 30 + [("d", 1.0)]
     df = spark.createDataFrame(data, "g string, x double")
-    got = {r.g: r for r in exact_quantiles(df, ["g"], "x", [0.25, 0.5, 0.75], ["q1", "q2", "q3"], buckets=4).collect()}
+    got = {r.g: r for r in exact_quantiles(df, ["g"], "x", [0.25, 0.5, 0.75], ["q1", "q2", "q3"], slice_rows=4).collect()}
     groups: dict = {}
     for g, x in data:
         groups.setdefault(g, []).append(x)

@@ -11,7 +11,9 @@ so those prefixes hold rare ones, which few documents share.
 
 Where many groups meet under one shingle, all pairs would be too many.  There only neighbours and
 one pivot are compared at first.  That links nearly all of a large family of copies; whatever is
-still apart after that is compared in full, so no link between components is missed.
+still apart after that is compared later, so no link between components is missed.  Where that would
+still be many pairs, as with unrelated texts that share a line, those texts' shingles are counted and each text
+is met again under its rarest ones.
 """
 
 from __future__ import annotations
@@ -38,6 +40,9 @@ COMMON_SHINGLES = 500_000
 #: Groups under one shingle up to which all pairs are candidates at once.
 SHORT_RUN = 8
 
+#: Sets outside a shingle's largest component up to which they are compared with all others there.
+FEW_APART = 64
+
 SIGNATURE = "struct<n_shingles:bigint,set_key:bigint,group_key:bigint,prefix:array<bigint>>"
 
 
@@ -248,7 +253,7 @@ def near_copy_classes(docs: DataFrame) -> DataFrame:
     inside = members.where("id <> leader").select(F.col("leader").alias("a"), F.col("id").alias("b"))
     links = verified(group_pairs.where(likely).select("a", "b").union(inside), known)
     found = kept(components(links), "components")
-    found = joined(found, verified(still_apart(met, group_pairs, members, found), known))
+    found = joined(found, verified(still_apart(met, group_pairs, members, found, known), known))
     smallest = found.groupBy("root").agg(F.min("node").alias("component_id"))
     named = found.join(smallest, "root").select(F.col("node").alias("id"), "component_id")
     by_class = classes.join(named, "id", "left").select("n_shingles", "set_key", F.coalesce("component_id", "id").alias("component_id"))
@@ -266,26 +271,52 @@ def joined(found: DataFrame, links: DataFrame) -> DataFrame:
     return kept(moved.union(later).distinct(), "components")
 
 
-def still_apart(met: DataFrame, group_pairs: DataFrame, members: DataFrame, found: DataFrame) -> DataFrame:
+def shelves(postings: DataFrame) -> DataFrame:
+    """``postings`` (shingle, id, n, left, root) of shingles that several components hold, with the largest of these and how many sets lie outside it."""
+    sizes = postings.groupBy("shingle", "root").count()
+    several = sizes.groupBy("shingle").agg(
+        F.max(F.struct("count", "root"))["root"].alias("largest"), (F.sum("count") - F.max("count")).alias("outside"), F.count("*").alias("roots"))
+    return kept(postings.join(several.where("roots > 1").drop("roots"), "shingle"), "shelves")
+
+
+def across(shelved: DataFrame) -> DataFrame:
+    """Pairs ``a``, ``b`` in different components for which a shingle can be the first that they share."""
+    x, y = shelved.where("root <> largest").alias("x"), shelved.alias("y")
+    apart = (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.root") != F.col("y.root")) & sizes_fit(F.col("x.n"), F.col("y.n"))
+    first = early(F.col("x.n"), F.col("x.left"), F.col("y.n"), F.col("y.left"))
+    once = (F.col("y.root") == F.col("y.largest")) | (F.col("x.id") < F.col("y.id"))
+    return x.join(y, apart & first & once).select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b"))
+
+
+def rarest_first(chosen: DataFrame, docs: DataFrame) -> DataFrame:
+    """Postings of the ``chosen`` sets (id, root) under the first quarter of their shingles, in order of how many of these sets hold them.
+
+    Two similar sets share one of these too, whatever the order.  Shingles of a single set are counted but not posted.
+    """
+    sets = docs.join(chosen.select(F.col("id").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id", "set_key"])
+    items = kept(sets.select(F.col("doc_id").alias("id"), "set_key", F.col("n_shingles").alias("n"), F.explode(set_column("text")).alias("shingle")), "items")
+    often = items.groupBy("shingle").agg(F.count("*").alias("often"))
+    ordered = items.join(often, "shingle").groupBy("id", "set_key", "n").agg(F.sort_array(F.collect_list(F.struct("often", "shingle"))).alias("items"))
+    prefix = F.slice("items", F.lit(1), (F.col("n") - F.ceil(0.75 * F.col("n")) + 1).cast("int"))
+    posted = ordered.select("id", "n", F.posexplode(prefix).alias("at", "item")).where("item.often > 1")
+    return posted.select("item.shingle", "id", "n", (F.col("n") - F.col("at")).alias("left")).join(chosen, "id")
+
+
+def still_apart(met: DataFrame, group_pairs: DataFrame, members: DataFrame, found: DataFrame, docs: DataFrame) -> DataFrame:
     """Pairs of classes that may be similar, weren't compared, and lie in different components so far.
 
     Under each crowded shingle the classes outside its largest component are compared with all others, where
-    it can be the first shingle that the two share.  Pairs whose first one isn't crowded have met, but not under
+    it can be the first shingle that the two share.  If there are many outside, all of its classes are met again under
+    their rarest shingles instead.  Pairs whose first one isn't crowded have met, but not under
     all they share: they get the benefit of every crowded shingle that both may have.  Groups of several classes
     were compared by their leaders alone; now each of their classes is compared.
     """
     placed = members.join(found.toDF("id", "root"), "id", "left").select("id", "leader", "classes", F.coalesce("root", "id").alias("root"))
     placed = kept(placed, "placed")
     crowded = met.where("b IS NULL").select("shingle", F.col("a").alias("leader"), F.col("n_a").alias("n"), "left")
-    crowded = crowded.join(placed.select("leader", "id", "root"), "leader").drop("leader")
-    sizes = crowded.groupBy("shingle", "root").count()
-    mixed = sizes.groupBy("shingle").agg(F.max(F.struct("count", "root"))["root"].alias("largest"), F.count("*").alias("roots")).where("roots > 1")
-    shelves = kept(crowded.join(mixed.select("shingle", "largest"), "shingle"), "shelves")
-    x, y = shelves.where("root <> largest").alias("x"), shelves.alias("y")
-    apart = (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.root") != F.col("y.root")) & sizes_fit(F.col("x.n"), F.col("y.n"))
-    first = early(F.col("x.n"), F.col("x.left"), F.col("y.n"), F.col("y.left"))
-    once = (F.col("y.root") == F.col("y.largest")) | (F.col("x.id") < F.col("y.id"))
-    met_there = x.join(y, apart & first & once).select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b"))
+    shelved = shelves(crowded.join(placed.select("leader", "id", "root"), "leader").drop("leader"))
+    many = kept(shelved.where(F.col("outside") > FEW_APART).select("id", "root").distinct(), "many")
+    met_there = across(shelved.where(F.col("outside") <= FEW_APART)).union(across(shelves(rarest_first(many, docs))))
 
     more = met.where("b IS NULL").groupBy(F.col("a").alias("id")).agg(F.count("*").alias("more"))
     both = group_pairs.join(more.toDF("a", "more_a"), "a").join(more.toDF("b", "more_b"), "b")

@@ -122,8 +122,30 @@ def shingles(text):
     return {tuple(words[k : k + 5]) for k in range(max(1, len(words) - 4))} if words else set()
 
 
-def test_near_copies_among_many(spark, monkeypatch):
+def test_unrelated_texts_with_a_common_line_are_not_all_compared(spark, monkeypatch):
+    # With only one shingle known as common, the line's shingles land in the prefixes, as others would in a very large corpus.
+    monkeypatch.setattr(near_copies, "COMMON_SHINGLES", 1)
+    compared, verified = [], near_copies.verified
+
+    def counting(pairs, docs):
+        compared.append(pairs.select("a", "b").distinct().count())
+        return verified(pairs, docs)
+
+    monkeypatch.setattr(near_copies, "verified", counting)
+    line = " ".join(f"common{i}" for i in range(12))
+    texts = [f"{line} " + " ".join(f"w{i}x{j}" for j in range(40)) for i in range(400)]
+    family = " ".join(f"kin{j}" for j in range(60))
+    texts += [f"{line} {family} {i}" for i in range(100)]
+    found = near_copies.near_copy_classes(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: min(i, 400) for i in range(len(texts))}
+    assert sum(compared) < 20 * len(texts)
+
+
+@pytest.mark.parametrize("common, few", [(500_000, 64), (1, 0)])
+def test_near_copies_among_many(spark, monkeypatch, common, few):
     """A family of copies larger than a short run, pairs near the limit, and unrelated texts."""
+    monkeypatch.setattr(near_copies, "COMMON_SHINGLES", common)
+    monkeypatch.setattr(near_copies, "FEW_APART", few)
     base = prose(11, 60)
     texts = {}
     for i in range(30):

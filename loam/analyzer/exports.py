@@ -18,8 +18,7 @@ PERCENTILE_ACCURACY = 10_000
 
 def analyzer_late_rows(injections: DataFrame) -> DataFrame:
     """Rows stamped earlier than some row above them in the same file, with the lag in seconds."""
-    d = injections.distinct()
-    d = blocked_running(d, "run_file", "line_no", "analysed_at", "max", "prior_max", inclusive=False)
+    d = blocked_running(injections, "run_file", "line_no", "analysed_at", "max", "prior_max", inclusive=False, distinct=True)
     late = d.filter(F.col("analysed_at") < F.col("prior_max"))
     return late.select(
         "run_file", "line_no", "sample_name", "analysed_at", "prior_max",

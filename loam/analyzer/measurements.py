@@ -24,19 +24,24 @@ BLANK_NAME = "blank"
 CHECK_NAME = "check 25 ppm"
 HH_PREFIX = "HH-"
 FUMIGATED_SUFFIX = "F"
+# Columns of injection rows that measurements are made from.
+MEASURED = ["run_file", "line_no", "inj_no", "sample_name", "sample_type", "analysis", "analysed_at", "excluded", "conc"]
 
 
 def measurement_rows(injections: DataFrame) -> DataFrame:
     """Distinct injection rows with their ``measurement_no`` within the file."""
-    d = injections.distinct().withColumn("__start", (F.col("inj_no") == 1).cast("long"))
-    return blocked_running(d, "run_file", "line_no", "__start", "sum", "measurement_no").drop("__start")
+    d = injections.withColumn("__start", (F.col("inj_no") == 1).cast("long"))
+    return blocked_running(d, "run_file", "line_no", "__start", "sum", "measurement_no", distinct=True).drop("__start")
 
 
 def measurements(injections: DataFrame) -> DataFrame:
     """One row per (run_file, measurement_no), with the time of its first row as ``analysed_at``."""
     kept = (F.col("excluded") == 0) & F.col("conc").isNotNull()
+    # The other columns only tell rows apart, for which a hash of their values and gaps is enough.
+    others = [c for c in injections.columns if c not in MEASURED]
+    told = F.xxhash64(F.lit(0), *others, *[F.col(c).isNull() for c in others]).alias("others")
     return (
-        measurement_rows(injections)
+        measurement_rows(injections.select(*MEASURED, told))
         .groupBy("run_file", "measurement_no")
         .agg(
             F.min(F.struct("line_no", "sample_name", "sample_type", "analysis", "analysed_at")).alias("first"),

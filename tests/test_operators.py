@@ -4,16 +4,19 @@ from __future__ import annotations
 
 import math
 import random
+import re
 
 import numpy as np
 import pytest
+from conftest import sheet
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from loam.analyzer.measurements import measurement_rows
 from loam.functions.distributions import t_quantile
 from loam.operators.frames import constrain_levels, first_per_key, stack_groups, pivot_longer, pivot_wider, replicate_spread, strict_mean
 from loam.operators.joins import apply_patch, backfill, join_small, natural_left_join
-from loam.operators.prefix import blocked_running
+from loam.operators.prefix import PIECES, blocked_running
 from loam.operators.stats import box_stats, exact_quantiles, fit_band, linear_fit, scatter_data
 
 
@@ -162,3 +165,11 @@ def test_scatter_ranges_per_facet(spark):
                                "id int, f string, a double, b double")
     got = rows(scatter_data(df, "a", "b", ["id"], facet=["f"]))
     assert got == [(1, 1.0, 5.0, 1.0, 3.0, 1.0, 5.0), (2, 3.0, 1.0, 1.0, 3.0, 1.0, 5.0), (3, 2.0, 4.0, 2.0, 2.0, 4.0, 4.0)]
+
+
+def test_measurement_rows_are_dealt_by_file_and_lines_into_many_pieces(spark):
+    rows = measurement_rows(sheet(spark, "analyzer_injections", [dict(run_file="r", line_no=1, inj_no=1)] * 2))
+    dealt = re.findall(r"Exchange hashpartitioning\((.*)\), ", rows._jdf.queryExecution().executedPlan().toString())
+    assert any(x.endswith(f" {PIECES}") for x in dealt)
+    assert not any("sample_id" in x for x in dealt)
+    assert rows.count() == 1

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections import Counter
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,10 +24,15 @@ BUCKET = "bucket"
 #: Rows per bucket when a table is made; the number of buckets stays the same afterwards.
 BUCKET_ROWS = 250_000
 LEAST_BUCKETS = 8
+#: Folders of added rows that a bucket gathers before they are merged.
+MOST_FOLDERS = 16
 
 
 class FileList(NamedTuple):
-    """A published state of a table: its number, key, bucket count, schema, and each bucket's folder."""
+    """A published state of a table: its number, key, bucket count, schema, and the buckets' folders.
+
+    A folder is listed under its bucket's number; one that ``add_rows`` wrote under that, a dot and the number of the list that brought it.
+    """
 
     version: int
     key: str
@@ -55,6 +61,10 @@ def current_files(spark: SparkSession, path: str) -> FileList:
         stream.close()
 
 
+def bucket_number(name: str) -> int:
+    return int(name.split(".")[0])
+
+
 def publish(spark: SparkSession, path: str, files: FileList) -> None:
     """Make ``files`` the table's current list; an error if its number is taken."""
     hadoop, _, fs = _files(spark, path)
@@ -98,7 +108,7 @@ def create_table(df: DataFrame, path: str, key: str) -> DataFrame:
 
 def read_files(spark: SparkSession, files: FileList, only: set[int] | None = None) -> DataFrame:
     schema = StructType.fromJson(json.loads(files.schema))
-    folders = [f for b, f in files.folders.items() if only is None or int(b) in only]
+    folders = [f for b, f in files.folders.items() if only is None or bucket_number(b) in only]
     return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
 
 
@@ -135,7 +145,38 @@ def replace_rows(path: str, keys: DataFrame, rows: DataFrame) -> int:
         return 0
     kept = read_files(spark, files, changed).join(keys, key, "left_anti")
     merged = kept.unionByName(rows.select(*columns).where(bucket.isin(sorted(changed))))
-    folders = {b: f for b, f in files.folders.items() if int(b) not in changed}
+    folders = {b: f for b, f in files.folders.items() if bucket_number(b) not in changed}
     folders |= write_buckets(merged, path, key, files.buckets)
     publish(spark, path, files._replace(version=files.version + 1, folders=folders))
     return len(changed)
+
+
+def add_rows(path: str, rows: DataFrame) -> set[int]:
+    """Add ``rows`` to the table at ``path`` without reading or rewriting what it holds; return the buckets that they fell into.
+
+    A bucket that has gathered many folders this way is merged into one, where repeated rows are kept once.
+    """
+    spark = rows.sparkSession
+    files = current_files(spark, path)
+    version = files.version + 1
+    written = write_buckets(rows, path, files.key, files.buckets)
+    folders = files.folders | {f"{b}.{version}": f for b, f in written.items()}
+    counts = Counter(map(bucket_number, folders))
+    full = {int(b) for b in written if counts[int(b)] > MOST_FOLDERS}
+    if full:
+        merged = read_files(spark, files._replace(folders=folders), full).distinct()
+        folders = {b: f for b, f in folders.items() if bucket_number(b) not in full} | write_buckets(merged, path, files.key, files.buckets)
+    publish(spark, path, files._replace(version=version, folders=folders))
+    return {int(b) for b in written}
+
+
+def replace_buckets(path: str, buckets: set[int], rows: DataFrame) -> None:
+    """Replace all that the table at ``path`` holds in ``buckets`` by ``rows``, whose keys all belong there."""
+    spark = rows.sparkSession
+    files = current_files(spark, path)
+    folders = {b: f for b, f in files.folders.items() if bucket_number(b) not in buckets}
+    columns = [f["name"] for f in json.loads(files.schema)["fields"]]
+    written = write_buckets(rows.select(*columns), path, files.key, files.buckets)
+    if not {int(b) for b in written} <= buckets:
+        raise ValueError(f"Rows for {path} have keys outside the buckets that they replace")
+    publish(spark, path, files._replace(version=files.version + 1, folders=folders | written))

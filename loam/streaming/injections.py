@@ -2,7 +2,7 @@
 
 Rows may arrive in any order and batching, late-stamped or twice.  Each
 measurement depends only on the rows of its export file, so a micro-batch
-recomputes the files it touched.  No row is dropped for its time stamp: the
+recomputes the buckets of the files it touched.  No row is dropped for its time stamp: the
 result does not depend on event time, so there is no watermark.
 """
 
@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from loam.analyzer.measurements import injection_mean
-from loam.sources.sheets import SCHEMAS, clean_sheet
 from loam.streaming.refresh import read_result, start_refresh
 
 MEASUREMENT_COLUMNS = ["run_file", "measurement_no", "sample_name", "n_injections", "n_kept", "mean_conc"]
@@ -24,10 +23,10 @@ def start_injection_stream(
 ) -> StreamingQuery:
     """Start maintaining measurements under ``out_dir`` from export rows arriving in ``source_dir``."""
     def compute(rows: DataFrame) -> DataFrame:
-        return injection_mean(clean_sheet(rows, "analyzer_injections")).select(*MEASUREMENT_COLUMNS)
+        return injection_mean(rows).select(*MEASUREMENT_COLUMNS)
 
     return start_refresh(
-        spark, source_dir, SCHEMAS["analyzer_injections"], "run_file", compute, out_dir, checkpoint_dir,
+        spark, source_dir, "analyzer_injections", "run_file", compute, out_dir, checkpoint_dir,
         max_files_per_trigger,
     )
 

@@ -3,29 +3,27 @@
 Pattern
 -------
 ``readStream`` picks up new Parquet files in a source folder.  The rows received so far and the result are both
-tables that are updated in place (``loam.sources.buckets``), spread over buckets by the same key: the smallest unit on
+tables in buckets (``loam.sources.buckets``), spread by the same key: the smallest unit on
 which results depend, such as an incubation group or an export file.  For each micro-batch, ``foreachBatch``:
 
-1. adds the batch's rows to those received for the same keys, repeated rows counting once;
-2. computes the result of these keys from their rows, with the function that also serves the whole table;
-3. replaces the keys' results.  A key left without a result disappears.
+1. cleans the batch's rows and adds them to those received, of which nothing is rewritten;
+2. computes the result of the buckets that they fell into, with the function that also serves the whole table;
+3. replaces these buckets of the result.  A key left without a result disappears.
 
-A small batch reads and writes only the buckets of its own keys.  The query's checkpoint lets a stopped stream restart where it left off;
-a batch that is processed again adds no row twice and replaces results by the same ones.  So the final table equals the batch job over all
-rows, whatever the arrival order and batching.
+A small batch reads and writes only the buckets of its own keys.  The query's checkpoint lets a stopped stream restart where it left off.
+A batch that is processed again may add its rows again, as a source may deliver rows twice; ``compute`` counts repeated rows once.
+So the final table equals the batch job over all rows, whatever the arrival order and batching.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
-from loam.sources.buckets import make_table, read_keys, read_table, replace_rows
-from loam.sources.storage import store
+from loam.sources.buckets import add_rows, current_files, make_table, read_files, read_table, replace_buckets
+from loam.sources.sheets import SCHEMAS, clean_sheet
 
 #: Buckets of a maintained table.  More of them make small batches cheaper and large ones write more files.
 STREAM_BUCKETS = 64
@@ -34,7 +32,7 @@ STREAM_BUCKETS = 64
 def start_refresh(
     spark: SparkSession,
     source_dir: str,
-    schema: StructType,
+    sheet: str,
     key: str,
     compute: Callable[[DataFrame], DataFrame],
     out_dir: str,
@@ -43,21 +41,23 @@ def start_refresh(
     available_now: bool = True,
     buckets: int = STREAM_BUCKETS,
 ) -> StreamingQuery:
-    """Start the stream; ``key`` is a column of both the source and what ``compute`` returns, never NULL."""
+    """Start the stream of rows of ``sheet``; ``compute`` gets them cleaned.
+
+    ``key`` is a column of both the sheet and what ``compute`` returns, where it keeps its values.
+    """
     received, result = f"{out_dir}/received", f"{out_dir}/result"
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        step = f"{out_dir}/steps/{uuid.uuid4().hex}"
-        new = store(batch, f"{step}/new")
-        keys = store(new.select(key).distinct(), f"{step}/keys")
-        make_table(batch.sparkSession, received, schema, key, buckets)
-        rows = store(read_keys(received, keys).unionByName(new).distinct(), f"{step}/rows")
-        replace_rows(received, keys, rows)
-        found = store(compute(rows), f"{step}/result")
-        make_table(batch.sparkSession, result, found.schema, key, buckets)
-        replace_rows(result, keys, found)
+        session = batch.sparkSession
+        make_table(session, received, SCHEMAS[sheet], key, buckets)
+        reached = add_rows(received, clean_sheet(batch, sheet))
+        if not reached:
+            return
+        found = compute(read_files(session, current_files(session, received), reached))
+        make_table(session, result, found.schema, key, buckets)
+        replace_buckets(result, reached, found)
 
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(SCHEMAS[sheet])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     writer = reader.parquet(source_dir).writeStream.foreachBatch(per_batch).option(

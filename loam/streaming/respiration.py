@@ -2,7 +2,7 @@
 
 Rows of the wide CO2 sheet arrive as Parquet files; the jar sheet is static.
 A group's curves depend only on its own rows, so each micro-batch recomputes
-the curves of the incubation groups it touched (see ``loam.streaming.refresh``).
+the curves in the buckets of the groups it touched (see ``loam.streaming.refresh``).
 """
 
 from __future__ import annotations
@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from loam.incubation.respiration import respiration_curves
-from loam.sources.sheets import SCHEMAS, clean_sheet
 from loam.streaming.refresh import read_result, start_refresh
 
 CURVE_COLUMNS = [
@@ -28,10 +27,10 @@ def start_respiration_stream(
     ``jars`` is the cleaned jar sheet.
     """
     def compute(rows: DataFrame) -> DataFrame:
-        return respiration_curves(clean_sheet(rows, "jar_readings"), jars).select(*CURVE_COLUMNS)
+        return respiration_curves(rows, jars).select(*CURVE_COLUMNS)
 
     return start_refresh(
-        spark, source_dir, SCHEMAS["jar_readings"], "incubation_group", compute,
+        spark, source_dir, "jar_readings", "incubation_group", compute,
         out_dir, checkpoint_dir, max_files_per_trigger,
     )
 

@@ -51,3 +51,15 @@ def test_a_group_that_loses_its_only_jar_disappears(spark):
         files.append(current_files(spark, f"{root}/out/result").folders)
     assert [r.incubation_group for r in respiration_stream_result(spark, f"{root}/out").collect()] == ["b"]
     assert len(files[1]) == 2 and len(files[2]) == 1 and set(files[2].values()) < set(files[1].values())
+
+
+def test_later_rows_are_added_without_rewriting_earlier_ones(spark):
+    root = tempfile.mkdtemp()
+    received = []
+    for line in (1, 2):
+        row = dict(run_file="r.txt", line_no=line, inj_no=line, sample_name="7", sample_type="Unknown", excluded=0, conc=float(line))
+        sheet(spark, "analyzer_injections", [row]).write.mode("append").parquet(f"{root}/src")
+        start_injection_stream(spark, f"{root}/src", f"{root}/out", f"{root}/ckpt").awaitTermination()
+        received.append(set(current_files(spark, f"{root}/out/received").folders.values()))
+    assert len(received[0]) == 1 and received[0] < received[1]
+    assert [tuple(r) for r in injection_stream_result(spark, f"{root}/out").collect()] == [("r.txt", 1, "7", 2, 2, 1.5)]

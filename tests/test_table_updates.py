@@ -85,3 +85,16 @@ def test_updated_sample_table_equals_a_full_build(spark, odd):
     got = [tuple(r) for r in buckets.read_table(spark, path).collect()]
     assert rows_match(got, [tuple(r) for r in sample_table(sheets).collect()]) is None
     assert written == 0
+
+
+def test_added_rows_are_merged_when_a_bucket_has_many_folders(spark, monkeypatch):
+    monkeypatch.setattr(buckets, "MOST_FOLDERS", 2)
+    path = f"{tempfile.mkdtemp()}/t"
+    rows = spark.createDataFrame([(1, "a")], "k long, v string")
+    buckets.make_table(spark, path, rows.schema, "k", 4)
+    folders = []
+    for _ in range(4):
+        assert len(buckets.add_rows(path, rows)) == 1
+        folders.append(len(buckets.current_files(spark, path).folders))
+    assert folders == [1, 2, 1, 2]
+    assert {tuple(r) for r in buckets.read_table(spark, path).collect()} == {(1, "a")}

@@ -8,11 +8,11 @@ with a header row, in one of two layouts: per injection (``Inj. No.``,
 ``NPOC``, ``TN`` ...).
 
 Each file is one instrument run (bounded by the autosampler tray), so a file
-is decoded whole by a small tokenizer in ``mapInPandas``, emitting one row per
-data cell ``(run_file, layout, line_no, column, value)``; selecting and
+is decoded whole by a small tokenizer in ``mapInArrow``, emitting one row per
+data line with its cells as a map from column name to text; selecting and
 typing columns (``injection_rows``, ``summary_rows``) is ordinary Spark work.
-Header and system fields come out with ``line_no`` 0 and the section name as
-``layout``.
+Header and system fields come out one by one with ``line_no`` 0 and the section
+name as ``layout``.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ import re
 import sys
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,13 +30,14 @@ from pyspark.sql import types as T
 # Ship this module's code with each task, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-CELL_SCHEMA = T.StructType([
-    T.StructField("run_file", T.StringType()),
-    T.StructField("layout", T.StringType()),
-    T.StructField("line_no", T.IntegerType()),
-    T.StructField("column", T.StringType()),
-    T.StructField("value", T.StringType()),
+LINE_SCHEMA = "run_file string, layout string, line_no int, cells map<string,string>, path string"
+ARROW_SCHEMA = pa.schema([
+    ("run_file", pa.string()), ("layout", pa.string()), ("line_no", pa.int32()), ("cells", pa.map_(pa.string(), pa.string())), ("path", pa.string()),
 ])
+# Cells gathered before they are handed to Spark.
+BATCH_CELLS = 200_000
+# Most tasks that read exports; Spark alone would make one for every 32 small files.
+SCAN_PARTS = 192
 
 # Instrument time stamps, e.g. 11/21/2019 12:19:00 PM.
 TIME_FORMAT = "M/d/yyyy h:mm:ss a"
@@ -78,7 +79,8 @@ SUMMARY_COLUMNS = [
     ("Date / Time", "analysed_at", T.TimestampNTZType()),
 ]
 
-_TOKEN = re.compile(r'="((?:[^"]|"")*)"|(\t)|(\r\n|\n|\r)|([^\t\r\n]+)', re.S)
+# A quoted or bare piece of text, and the tab or line break after it.
+_CELL = re.compile(r'(?:(="[^"]*(?:""[^"]*)*")|([^\t\r\n]+))?(\t|\r\n|\n|\r)?')
 
 
 def _records(text: str) -> Iterator[list[str | None]]:
@@ -89,16 +91,15 @@ def _records(text: str) -> Iterator[list[str | None]]:
     """
     rec: list[str | None] = []
     cell: str | None = None
-    for m in _TOKEN.finditer(text):
-        quoted, tab, newline, bare = m.groups()
-        if quoted is not None:
-            cell = quoted.replace('""', '"')
-        elif bare is not None:
+    for quoted, bare, end in _CELL.findall(text):
+        if quoted:
+            cell = quoted[2:-1].replace('""', '"')
+        elif bare:
             cell = bare
-        elif tab is not None:
+        if end == "\t":
             rec.append(cell)
             cell = None
-        elif newline is not None:
+        elif end:
             if cell is not None:
                 rec.append(cell)
             cell = None
@@ -110,9 +111,8 @@ def _records(text: str) -> Iterator[list[str | None]]:
         yield rec
 
 
-def parse_export(name: str, text: str) -> list[tuple[str, str, int, str, str | None]]:
-    """Cells of one export file as ``(run_file, layout, line_no, column, value)`` tuples."""
-    out: list[tuple[str, str, int, str, str | None]] = []
+def export_lines(text: str) -> Iterator[tuple[str, int, list[str], list[str | None]]]:
+    """Lines of one export file as ``(layout, line_no, columns, values)``."""
     section = None
     header: list[str] | None = None
     layout = "unknown"
@@ -129,30 +129,60 @@ def parse_export(name: str, text: str) -> list[tuple[str, str, int, str, str | N
             if header is None:
                 header = [(c or "").strip() for c in rec]
                 layout = "injection" if "Inj. No." in header else "summary"
+                plain = all(header) and len(set(header)) == len(header)
                 continue
             line += 1
+            if plain:
+                yield layout, line, header[:len(rec)], rec[:len(header)]
+                continue
+            cells: dict[str, str | None] = {}
             for col, val in zip(header, rec):
-                if col:
-                    out.append((name, layout, line, col, val))
-        elif section is not None and len(rec) >= 1:
-            out.append((name, section.lower(), 0, first, rec[1] if len(rec) > 1 else None))
-    return out
+                # Of columns with one name, the largest text counts.
+                if col and (cells.get(col) is None or (val is not None and val > cells[col])):
+                    cells[col] = val
+            yield layout, line, list(cells), list(cells.values())
+        elif section is not None:
+            yield section.lower(), 0, [first], [rec[1] if len(rec) > 1 else None]
+
+
+def parse_export(name: str, text: str) -> list[tuple[str, str, int, str, str | None]]:
+    """Cells of one export file as ``(run_file, layout, line_no, column, value)`` tuples."""
+    return [(name, layout, line, col, val) for layout, line, cols, vals in export_lines(text) for col, val in zip(cols, vals)]
+
 
+def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    names: list[str] = []
+    values: list[str | None] = []
+    ends, rows = [0], []
 
-def _decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for pdf in batches:
-        for path, content in zip(pdf["path"], pdf["content"]):
-            raw = bytes(content)
+    def gathered() -> pa.RecordBatch:
+        run_file, layout, line_no, path = zip(*rows)
+        cells = pa.MapArray.from_arrays(pa.array(ends, pa.int32()), pa.array(names, pa.string()), pa.array(values, pa.string()))
+        return pa.RecordBatch.from_arrays(
+            [pa.array(run_file), pa.array(layout), pa.array(line_no, pa.int32()), cells, pa.array(path)], schema=ARROW_SCHEMA)
+
+    for batch in batches:
+        for path, content in zip(batch.column("path").to_pylist(), batch.column("content")):
+            raw = content.as_py()
             try:
                 text = raw.decode("utf-8")
             except UnicodeDecodeError:
                 text = raw.decode("latin-1")
-            rows = parse_export(path.rsplit("/", 1)[-1], text)
-            yield pd.DataFrame(rows, columns=[f.name for f in CELL_SCHEMA.fields]).assign(path=path)
+            name = path.rsplit("/", 1)[-1]
+            for layout, line, cols, vals in export_lines(text):
+                names += cols
+                values += vals
+                ends.append(len(names))
+                rows.append((name, layout, line, path))
+                if len(names) >= BATCH_CELLS:
+                    yield gathered()
+                    names, values, ends, rows = [], [], [0], []
+    if rows:
+        yield gathered()
 
 
 def read_export_cells(spark: SparkSession, path: str, glob: str = "*.txt") -> DataFrame:
-    """All cells of the exports under ``path`` (files matching ``glob``, searched recursively).
+    """All lines of the exports under ``path`` (files matching ``glob``, searched recursively), each with its ``cells``.
 
     Column ``path`` tells exports of one name in several folders apart.
     """
@@ -160,23 +190,19 @@ def read_export_cells(spark: SparkSession, path: str, glob: str = "*.txt") -> Da
         spark.read.format("binaryFile").option("pathGlobFilter", glob).option("recursiveFileLookup", "true")
         .load(path).select("path", "content")
     )
-    return files.mapInPandas(_decode, T.StructType([*CELL_SCHEMA.fields, T.StructField("path", T.StringType())]))
+    return files.coalesce(SCAN_PARTS).mapInArrow(_decode, LINE_SCHEMA)
 
 
 def _typed(cells: DataFrame, layout: str, columns: list[tuple[str, str, T.DataType]]) -> DataFrame:
-    data = cells.filter(F.col("layout") == F.lit(layout))
-    wide = data.groupBy("path", "run_file", "line_no").agg(
-        *[F.max(F.when(F.col("column") == F.lit(src), F.col("value"))).alias(dst) for src, dst, _ in columns]
-    )
     out = []
-    for _, dst, typ in columns:
-        c = F.col(dst)
+    for src, dst, typ in columns:
+        c = F.try_element_at("cells", F.lit(src))
         if isinstance(typ, T.TimestampNTZType):
             c = F.when(F.trim(c).rlike(TIME_PATTERN), F.to_timestamp_ntz(F.trim(c), F.lit(TIME_FORMAT)))
         elif not isinstance(typ, T.StringType):
             c = F.trim(c).try_cast(typ)
         out.append(c.alias(dst))
-    return wide.select("run_file", "line_no", *out)
+    return cells.filter(F.col("layout") == F.lit(layout)).select("run_file", "line_no", *out)
 
 
 def injection_rows(cells: DataFrame) -> DataFrame:

@@ -79,6 +79,7 @@ def test_read_exports_both_layouts(spark):
     with open(os.path.join(folder, "b.txt"), "w", newline="") as fh:
         fh.write(SUMMARY)
     cells = read_export_cells(spark, folder)
+    assert "Exchange" not in injection_rows(cells)._jdf.queryExecution().executedPlan().toString()
     inj = sorted(injection_rows(cells).collect(), key=lambda r: r.line_no)
     assert [r.inj_no for r in inj] == [1, 2] and inj[0].conc == 0.92 and inj[1].conc is None
     assert inj[0].analysed_at == dt.datetime(2019, 11, 21, 13, 5, 9) and inj[1].excluded == 1

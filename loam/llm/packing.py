@@ -166,7 +166,7 @@ def numbered(pieces: DataFrame, total: int) -> DataFrame:
 
 def pack(pieces: DataFrame, size: int = SEQUENCE_TOKENS) -> DataFrame:
     """Give every piece a place: ``sequence_id`` and ``offset``, gapless from 0 in each sequence."""
-    pieces = kept(pieces, "pieces")
+    pieces = kept(pieces, "pieces", dense=True)
     counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
     slots = F.arrow_udf(take_slots(best_fit(counts, size)), "struct<sequence_id:bigint,offset:bigint>")
     placed = numbered(pieces, sum(counts.values())).withColumn("slot", slots(F.col("length"), F.col("rank")))

@@ -20,10 +20,14 @@ def new_path(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/corpus/{name}-{uuid.uuid4().hex}"
 
 
-def kept(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` and return the written copy."""
+#: Compression of wide tables (texts, token ids), which takes far less disk than Parquet's usual one.
+DENSE = {"compression": "zstd"}
+
+
+def kept(df: DataFrame, name: str, dense: bool = False) -> DataFrame:
+    """Write ``df`` and return the written copy; ``dense`` is for wide tables."""
     path = new_path(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.options(**DENSE if dense else {}).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -37,7 +41,7 @@ def kept_by(df: DataFrame, name: str, key: str, more: Callable[[DataFrame], Data
     spark = df.sparkSession
     path, table = new_path(spark, name), f"kept_{uuid.uuid4().hex}"
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    more(df.repartition(buckets, key)).write.bucketBy(buckets, key).option("path", path).format("parquet").saveAsTable(table)
+    more(df.repartition(buckets, key)).write.bucketBy(buckets, key).options(path=path, **DENSE).format("parquet").saveAsTable(table)
     copy = spark.table(table)
     spark.sql(f"DROP TABLE {table}")
     return copy

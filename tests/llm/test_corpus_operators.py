@@ -15,6 +15,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
@@ -200,6 +201,14 @@ def test_packing_places_every_token_once(docs, rows):
         assert one.offset.tolist() == (one.length.cumsum() - one.length).tolist() and one.length.sum() <= 1024
 
 
+def test_token_ids_wait_densely_compressed(docs, monkeypatch):
+    waiting, kept = [], packing.kept
+    monkeypatch.setattr(packing, "kept", lambda *args, **more: waiting.append(kept(*args, **more)) or waiting[-1])
+    corpus_pipeline.packed(docs.sparkSession, docs, "")
+    files = [pq.ParquetFile(f.removeprefix("file://")) for f in waiting[0].inputFiles()]
+    assert {f.metadata.row_group(0).column(0).compression for f in files if f.metadata.num_rows} == {"ZSTD"}
+
+
 def test_packed_corpus_holds_its_tokens(spark, docs, rows):
     out = corpus_pipeline.packed(spark, docs, "").toPandas()
     assert (out.ids.map(len) == 4 * out.length).all()

@@ -14,17 +14,23 @@ one pivot are compared at first.  That links nearly all of a large family of cop
 still apart after that is compared later, so no link between components is missed.  Where that would
 still be many pairs, as with unrelated texts that share a line, those texts' shingles are counted and each text
 is met again under its rarest ones.
+
+A large family whose members differ about as much as the limit allows is not held together by one pivot.  So sets
+under crowded shingles are compared with random others first, and after that no pair is met whose sketches
+show that the sets differ too much.
 """
 
 from __future__ import annotations
 
 import sys
 from collections.abc import Callable, Iterator
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loam.llm.graph import components
@@ -43,7 +49,10 @@ SHORT_RUN = 8
 #: Sets outside a shingle's largest component up to which they are compared with all others there.
 FEW_APART = 64
 
-SIGNATURE = "struct<n_shingles:bigint,set_key:bigint,group_key:bigint,prefix:array<bigint>>"
+#: Columns that hold the sketch of a set, 64 bits each.
+SKETCH = [f"bits_{i}" for i in range(8)]
+
+SIGNATURE = f"struct<n_shingles:bigint,set_key:bigint,group_key:bigint,prefix:array<bigint>,{','.join(f'{c}:bigint' for c in SKETCH)}>"
 
 
 def shingle_sets(texts: pa.Array, common: np.ndarray | None = None) -> Iterator[np.ndarray]:
@@ -83,27 +92,38 @@ def common_shingles(docs: DataFrame) -> np.ndarray:
 
 
 def signatures(common: np.ndarray) -> Callable[[pa.Array], pa.Array]:
-    """Function from texts to set size, a key of the whole set, a key of size and prefix, and the prefix."""
+    """Function from texts to set size, a key of the whole set, a key of size and prefix, the prefix, and a sketch."""
 
     def run(texts: pa.Array) -> pa.Array:
-        n, keys, groups, prefixes = [], [], [], [np.zeros(0, np.uint64)]
+        n, keys, prefixes, sketches = [], [], [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
         for own in shingle_sets(texts, common):
             prefix = own[: len(own) - -(-3 * len(own) // 4) + 1]
             n.append(len(own))
             keys.append(own)
             prefixes.append(prefix)
+            sketches.append(sketch(own))
         sizes = np.array(n, np.int64)
         ends = np.cumsum([0, *map(len, prefixes[1:])])
         key = whole_hashes(keys, sizes)
         group = whole_hashes(prefixes[1:], sizes)
         lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(prefixes).view(np.int64)))
+        bits = np.concatenate(sketches).reshape(-1, len(SKETCH)).T
         return pa.StructArray.from_arrays(
-            [pa.array(sizes), pa.array(key), pa.array(group), lists], ["n_shingles", "set_key", "group_key", "prefix"]
+            [pa.array(sizes), pa.array(key), pa.array(group), lists, *map(pa.array, bits)], ["n_shingles", "set_key", "group_key", "prefix", *SKETCH]
         )
 
     return run
 
 
+def sketch(own: np.ndarray) -> np.ndarray:
+    """A set as a few bits, each telling whether an odd number of its shingles fall on that bit.
+
+    A shingle that only one of two sets has changes one bit, so sketches differ in no more bits than sets in shingles.
+    """
+    place = (own * np.uint64(0x9E3779B97F4A7C15)) % np.uint64((1 << 61) - 1) % np.uint64(64 * len(SKETCH))
+    return np.packbits(np.bincount(place.astype(np.int64), minlength=64 * len(SKETCH)) % 2 == 1).view(np.int64)
+
+
 def whole_hashes(sets: list[np.ndarray], sizes: np.ndarray) -> np.ndarray:
     """One hash per set and size."""
     out = np.zeros(len(sets), np.int64)
@@ -133,6 +153,16 @@ def early(n_a: Column, left_a: Column, n_b: Column, left_b: Column) -> Column:
     return 7 * F.least(left_a, left_b) >= 3 * (n_a + n_b)
 
 
+def close(a: str, b: str) -> Column:
+    """Whether sets ``a`` and ``b`` (prefixes of their columns) can have the similarity, by sizes and sketches.
+
+    Similar sets differ in at most a seventh of their sizes' sum.
+    """
+    n_a, n_b = F.col(f"{a}n"), F.col(f"{b}n")
+    bits = [F.bit_count(F.col(f"{a}{c}").bitwiseXOR(F.col(f"{b}{c}"))) for c in SKETCH]
+    return sizes_fit(n_a, n_b) & (7 * reduce(add, bits) <= n_a + n_b)
+
+
 #: Candidate pairs with their sizes and how many shingles they met under, or postings of crowded shingles
 #: (``b`` NULL) with how many shingles the set has from there on.
 MEETINGS = "shingle long, a long, b long, n_a long, n_b long, common long, left long"
@@ -238,9 +268,9 @@ def near_copy_classes(docs: DataFrame) -> DataFrame:
     known = kept_by(texts.where("doc_id IS NOT NULL"), "texts", "doc_id", signed)
     unnamed = kept(signed(texts.where("doc_id IS NULL")).drop("text"), "unnamed")
     some = known.where("n_shingles > 0")
-    classes = kept(some.groupBy("n_shingles", "set_key", "group_key").agg(F.min("doc_id").alias("id")), "classes")
+    classes = kept(some.groupBy("n_shingles", "set_key", "group_key").agg(F.min("doc_id").alias("id"), *[F.min(c).alias(c) for c in SKETCH]), "classes")
     groups = classes.groupBy("n_shingles", "group_key").agg(F.min("id").alias("leader"), F.count("*").alias("classes"))
-    members = kept(classes.join(groups, ["n_shingles", "group_key"]).select("id", "leader", "classes"), "members")
+    members = kept(classes.join(groups, ["n_shingles", "group_key"]).select("id", "leader", "classes", F.col("n_shingles").alias("n"), *SKETCH), "members")
 
     leaders = members.where("id = leader").select(F.col("id").alias("doc_id"))
     prefixes = some.join(leaders, "doc_id", "left_semi").dropDuplicates(["doc_id", "group_key"])
@@ -253,6 +283,7 @@ def near_copy_classes(docs: DataFrame) -> DataFrame:
     inside = members.where("id <> leader").select(F.col("leader").alias("a"), F.col("id").alias("b"))
     links = verified(group_pairs.where(likely).select("a", "b").union(inside), known)
     found = kept(components(links), "components")
+    found = joined(found, verified(side_by_side(crowds(met, placed(members, found))), known))
     found = joined(found, verified(still_apart(met, group_pairs, members, found, known), known))
     smallest = found.groupBy("root").agg(F.min("node").alias("component_id"))
     named = found.join(smallest, "root").select(F.col("node").alias("id"), "component_id")
@@ -271,8 +302,27 @@ def joined(found: DataFrame, links: DataFrame) -> DataFrame:
     return kept(moved.union(later).distinct(), "components")
 
 
+def placed(members: DataFrame, found: DataFrame) -> DataFrame:
+    """``members`` with the ``root`` of their component so far."""
+    rooted = members.join(found.toDF("id", "root"), "id", "left")
+    return kept(rooted.withColumn("root", F.coalesce("root", "id")), "placed")
+
+
+def crowds(met: DataFrame, placed: DataFrame) -> DataFrame:
+    """Postings (shingle, id, n, left, root, sketch) of all classes under crowded shingles."""
+    crowded = met.where("b IS NULL").select("shingle", F.col("a").alias("leader"), "left")
+    return crowded.join(placed.select("leader", "id", "n", "root", *SKETCH), "leader").drop("leader")
+
+
+def side_by_side(postings: DataFrame) -> DataFrame:
+    """Pairs ``a``, ``b`` of neighbours in different components, under each shingle in a random but fixed order of its own."""
+    order = Window.partitionBy("shingle").orderBy(F.xxhash64("id", "shingle"))
+    sides = postings.withColumn("x", F.lag(F.struct("id", "n", "root", *SKETCH)).over(order))
+    return sides.where((F.col("x.root") != F.col("root")) & close("x.", "")).select(F.least("x.id", "id").alias("a"), F.greatest("x.id", "id").alias("b"))
+
+
 def shelves(postings: DataFrame) -> DataFrame:
-    """``postings`` (shingle, id, n, left, root) of shingles that several components hold, with the largest of these and how many sets lie outside it."""
+    """``postings`` (shingle, id, n, left, root, sketch) of shingles that several components hold, with the largest of these and how many sets lie outside it."""
     sizes = postings.groupBy("shingle", "root").count()
     several = sizes.groupBy("shingle").agg(
         F.max(F.struct("count", "root"))["root"].alias("largest"), (F.sum("count") - F.max("count")).alias("outside"), F.count("*").alias("roots"))
@@ -282,14 +332,14 @@ def shelves(postings: DataFrame) -> DataFrame:
 def across(shelved: DataFrame) -> DataFrame:
     """Pairs ``a``, ``b`` in different components for which a shingle can be the first that they share."""
     x, y = shelved.where("root <> largest").alias("x"), shelved.alias("y")
-    apart = (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.root") != F.col("y.root")) & sizes_fit(F.col("x.n"), F.col("y.n"))
+    apart = (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.root") != F.col("y.root")) & close("x.", "y.")
     first = early(F.col("x.n"), F.col("x.left"), F.col("y.n"), F.col("y.left"))
     once = (F.col("y.root") == F.col("y.largest")) | (F.col("x.id") < F.col("y.id"))
     return x.join(y, apart & first & once).select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b"))
 
 
 def rarest_first(chosen: DataFrame, docs: DataFrame) -> DataFrame:
-    """Postings of the ``chosen`` sets (id, root) under the first quarter of their shingles, in order of how many of these sets hold them.
+    """Postings of the ``chosen`` sets (id, root, sketch) under the first quarter of their shingles, in order of how many of these sets hold them.
 
     Two similar sets share one of these too, whatever the order.  Shingles of a single set are counted but not posted.
     """
@@ -311,11 +361,9 @@ def still_apart(met: DataFrame, group_pairs: DataFrame, members: DataFrame, foun
     all they share: they get the benefit of every crowded shingle that both may have.  Groups of several classes
     were compared by their leaders alone; now each of their classes is compared.
     """
-    placed = members.join(found.toDF("id", "root"), "id", "left").select("id", "leader", "classes", F.coalesce("root", "id").alias("root"))
-    placed = kept(placed, "placed")
-    crowded = met.where("b IS NULL").select("shingle", F.col("a").alias("leader"), F.col("n_a").alias("n"), "left")
-    shelved = shelves(crowded.join(placed.select("leader", "id", "root"), "leader").drop("leader"))
-    many = kept(shelved.where(F.col("outside") > FEW_APART).select("id", "root").distinct(), "many")
+    here = placed(members, found)
+    shelved = shelves(crowds(met, here))
+    many = kept(shelved.where(F.col("outside") > FEW_APART).select("id", "root", *SKETCH).distinct(), "many")
     met_there = across(shelved.where(F.col("outside") <= FEW_APART)).union(across(shelves(rarest_first(many, docs))))
 
     more = met.where("b IS NULL").groupBy(F.col("a").alias("id")).agg(F.count("*").alias("more"))
@@ -323,10 +371,10 @@ def still_apart(met: DataFrame, group_pairs: DataFrame, members: DataFrame, foun
     likely = may_link(F.col("n_a"), F.col("n_b"), F.col("common") + F.least("more_a", "more_b"))
     compared = group_pairs.where(may_link(F.col("n_a"), F.col("n_b"), F.col("common"))).select("a", "b")
     near = both.where(likely).select("a", "b").union(compared).distinct()
-    several = placed.where("classes > 1").select(F.col("leader").alias("a"), F.col("leader").alias("b")).distinct()
-    one, other = (placed.select(F.col("leader").alias(c), F.col("id").alias(f"id_{c}"), F.col("root").alias(f"root_{c}")) for c in "ab")
-    pairs = near.union(several).join(one, "a").join(other, "b").where("root_a <> root_b")
-    pairs = met_there.union(pairs.select(F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b")))
+    several = here.where("classes > 1").select(F.col("leader").alias("a"), F.col("leader").alias("b")).distinct()
+    one, other = (here.select(F.col("leader").alias(c), F.struct("id", "root", "n", *SKETCH).alias(f"in_{c}")) for c in "ab")
+    pairs = near.union(several).join(one, "a").join(other, "b").where((F.col("in_a.root") != F.col("in_b.root")) & close("in_a.", "in_b."))
+    pairs = met_there.union(pairs.select(F.least("in_a.id", "in_b.id").alias("a"), F.greatest("in_a.id", "in_b.id").alias("b")))
     return pairs.join(compared, ["a", "b"], "left_anti")
 
 

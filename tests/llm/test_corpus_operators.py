@@ -142,6 +142,32 @@ def test_unrelated_texts_with_a_common_line_are_not_all_compared(spark, monkeypa
     assert sum(compared) < 20 * len(texts)
 
 
+def test_large_family_near_the_limit_meets_in_few_pairs(spark, monkeypatch):
+    """Made-up copies of one text, each with changes of its own, most pairs of which are just too different."""
+    met, across = [], near_copies.across
+
+    def counting(shelved):
+        pairs = across(shelved)
+        met.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(near_copies, "across", counting)
+    base, texts = prose(21, 150), []
+    for i in range(400):
+        own = list(base)
+        for at in random.Random(i).sample(range(150), 2 + i % 5):
+            own[at] = f"edit{i}x{at}"
+        texts.append(" ".join(own))
+    sets, root = [shingles(t) for t in texts], list(range(len(texts)))
+    for a, b in combinations(range(len(texts)), 2):
+        if root[a] != root[b] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
+            low, high = sorted((root[a], root[b]))
+            root = [low if r == high else r for r in root]
+    found = near_copies.near_copy_classes(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found} == dict(enumerate(root))
+    assert sum(met) < 10 * len(texts)
+
+
 @pytest.mark.parametrize("common, few", [(500_000, 64), (1, 0)])
 def test_near_copies_among_many(spark, monkeypatch, common, few):
     """A family of copies larger than a short run, pairs near the limit, and unrelated texts."""
